@@ -1,0 +1 @@
+"""Incremental ingest and continuously maintained aggregates (Structured Streaming)."""
