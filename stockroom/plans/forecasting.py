@@ -75,44 +75,48 @@ def _choose(series: DataFrame, backtests: list[tuple[Column, Column, Column]], t
             .drop("__best"))
 
 
-def weekly_demand_forecast(pos_lines: DataFrame, as_of="2024-03-04", min_weeks: int = 4) -> DataFrame:
+def weekly_demand_forecast(pos_lines: DataFrame, as_of="2024-03-04", min_weeks: int = 4,
+                           history: int = 20, backtest: int = 8) -> DataFrame:
     """Next week's unit sales per item and store from its weekly sales history.
 
     A series is kept when it sold in at least ``min_weeks`` of the 8 weeks
-    before ``as_of``; weeks without sales count as zero.
+    before ``as_of``; weeks without sales count as zero.  Predictors are
+    back-tested on each of the ``backtest`` weeks before ``as_of``.
     """
     start = week_start(date_lit(as_of))
-    weeks = 12
+    weeks = history
     units = (pos_lines.filter((F.col("InvoiceType") == 31) & (F.col("LocalAmount") != 0))
              .withColumn("Week", week_start(pos_date("CreateDate")))
              .filter((F.col("Week") < start) & (F.col("Week") >= F.date_sub(start, 7 * weeks)))
              .groupBy("ItemNumber", F.trim("Warehouse").alias("Warehouse"), "Week")
              .agg(F.sum(F.coalesce("InvoiceQuantity", F.lit(0))).cast("double").alias("u")))
-    # index 0 is the oldest of the 12 weeks, 11 the week just before as_of
+    # position 1 is the oldest week, position `weeks` the week just before as_of
     idx = (F.datediff("Week", F.date_sub(start, 7 * weeks)) / 7).cast("int")
     series = (units.groupBy("ItemNumber", "Warehouse")
               .agg(F.map_from_entries(F.collect_list(F.struct(idx, F.col("u")))).alias("__m")))
     arr = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda i: F.coalesce(F.col("__m")[i], F.lit(0.0)))
     series = series.withColumn("__a", arr).drop("__m")
     a = F.col("__a")
-    active = F.size(F.filter(F.slice(a, 5, 8), lambda x: x > 0))
+    active = F.size(F.filter(F.slice(a, weeks - 7, 8), lambda x: x > 0))
     series = series.filter(active >= min_weeks)
-    backtests = [(F.slice(a, 9 - r, 4), F.slice(a, 5 - r, 8), F.element_at(a, 13 - r)) for r in (1, 2, 3, 4)]
-    out = _choose(series, backtests, (F.slice(a, 9, 4), F.slice(a, 5, 8)))
+    backtests = [(F.slice(a, weeks - 3 - r, 4), F.slice(a, weeks - 7 - r, 8), F.element_at(a, weeks + 1 - r))
+                 for r in range(1, backtest + 1)]
+    out = _choose(series, backtests, (F.slice(a, weeks - 3, 4), F.slice(a, weeks - 7, 8)))
     return out.select("ItemNumber", "Warehouse", "Forecast")
 
 
-def daily_footfall_forecast(footfall: DataFrame, stores: DataFrame, as_of="2024-03-11") -> DataFrame:
+def daily_footfall_forecast(footfall: DataFrame, stores: DataFrame, as_of="2024-03-11",
+                            depth: int = 16, backtest: int = 8) -> DataFrame:
     """Each shop's daily visitors for the 7 days from ``as_of``.
 
-    A day's history is the same weekday in each of the previous weeks (missing
-    days count as zero); shops need readings in each of the 4 weeks before.
+    A day's history is the same weekday in each of the ``depth`` previous weeks
+    (missing days count as zero); shops need readings in each of the 4 weeks
+    before.  Predictors are back-tested on the ``backtest`` weeks before.
     """
     d0 = as_date(as_of)
-    depth = 7
     daily = (daily_visitors(footfall, stores)
              .filter((F.col("Day") < date_lit(d0)) & (F.col("Day") >= date_lit(d0 - dt.timedelta(days=7 * depth)))))
-    back = F.datediff(date_lit(d0), "Day")  # 1..49
+    back = F.datediff(date_lit(d0), "Day")  # 1 .. 7 * depth
     covered = (daily.withColumn("__w", ((back - 1) / 7).cast("int"))
                .filter(F.col("__w") < 4).groupBy("ShopNo")
                .agg(F.countDistinct("__w").alias("__weeks")).filter(F.col("__weeks") == 4).select("ShopNo"))
@@ -129,9 +133,9 @@ def daily_footfall_forecast(footfall: DataFrame, stores: DataFrame, as_of="2024-
     grid = (shops.join(series, ["ShopNo", "__j"], "left")
             .withColumn("__a", F.coalesce("__a", F.array_repeat(F.lit(0.0), depth))))
     a = F.col("__a")
-    backtests = [(F.slice(a, depth - 3 - r, 4), F.slice(a, depth - 3 - r, 4), F.element_at(a, depth + 1 - r))
-                 for r in (1, 2, 3)]
-    out = _choose(grid, backtests, (F.slice(a, depth - 3, 4), F.slice(a, depth - 3, 4)))
+    backtests = [(F.slice(a, depth - 3 - r, 4), F.slice(a, depth - 7 - r, 8), F.element_at(a, depth + 1 - r))
+                 for r in range(1, backtest + 1)]
+    out = _choose(grid, backtests, (F.slice(a, depth - 3, 4), F.slice(a, depth - 7, 8)))
     return out.select("ShopNo", F.date_add(date_lit(d0), F.col("__j")).alias("Day"), "Forecast")
 
 

@@ -75,7 +75,10 @@ def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTR
     products = latest_product_version(t.products).select("Company", "ItemNumber", "Specification1")
     stocked = (on_hand.join(shops, F.col("Warehouse") == F.col("Code")).drop("Code")
                .join(products, "ItemNumber"))
-    requests = stocked.select("Company", "ItemNumber", F.col("Warehouse").alias("Store")).distinct()
+    # prices are offered for the store codes of the price list only
+    price_stores = t.price_list.select(F.trim("Entitycode1").alias("Store")).distinct()
+    requests = (stocked.select("Company", "ItemNumber", F.col("Warehouse").alias("Store")).distinct()
+                .join(price_stores, "Store", "left_semi"))
     prices = (price_with_fallback(requests, t.price_list, as_of, fallback)
               .select("Company", "ItemNumber", F.col("Store").alias("Warehouse"), "SalesCampaign",
                       "SalesPrice"))
