@@ -8,15 +8,15 @@ unit price without VAT is that divided by ``q`` and by 1.1.  Per invoice and
 item the unit prices of its lines are *summed* (an item on two lines adds two
 unit prices), then rounded half away from zero.
 
-Algebraically the per-item sum is ``(T-D)/T / 1.1 * sum(a/q)``, so each side
-is pre-aggregated - invoice totals and per-item sums - before the one join,
-and no line-level window or self-join is needed.  Decimal operands are narrowed
+Algebraically the per-item sum is ``(T-D)/T / 1.1 * sum(a/q)``, so lines are
+first summed per invoice and item, and the invoice totals are a window over
+those sums; no line-level window or self-join is needed.  Decimal operands are narrowed
 so every quotient keeps at least 15 decimals before the final rounding.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GOODS = 31
@@ -53,21 +53,28 @@ def allocate_discount(lines: DataFrame, vat: str = "1.1") -> DataFrame:
     ``lines`` has the normalised columns of ``sale_lines``.  Returns DOC_KEY,
     ItemNumber, Qty decimal(22,2), UnitNetPrice decimal(36,0) and NetAmount
     (double: the discounted amount before VAT removal, unrounded).
+
+    One aggregate per (document, item) collects both the goods sums and the
+    discount amounts; the document totals T and D then come from a window over
+    those few rows per document, so the lines are scanned once and never
+    joined back.
     """
-    totals = (lines.groupBy(*DOC_KEY)
-              .agg(F.sum(F.when(F.col("InvoiceType") == GOODS, F.col("Amount"))).alias("T"),
-                   F.coalesce(F.sum(F.when(F.col("InvoiceType") == DISCOUNT, F.col("Amount"))),
-                              F.lit(0)).alias("D")))
-    items = (lines.filter(F.col("InvoiceType") == GOODS)
-             .groupBy(*DOC_KEY, "ItemNumber")
-             .agg(F.sum("Quantity").alias("Qty"),
-                  F.sum("Amount").alias("SumA"),
-                  F.sum(F.coalesce(F.try_divide(F.col("Amount"), F.col("Quantity")),
-                                   F.lit(0))).alias("SumAQ")))
-    ratio = F.try_divide((F.col("T") - F.col("D")).cast("decimal(16,2)"),
-                         F.col("T").cast("decimal(16,2)")).cast("decimal(22,19)")
+    goods = F.col("InvoiceType") == GOODS
+    disc = F.col("InvoiceType") == DISCOUNT
+    per_item = (lines.groupBy(*DOC_KEY, "ItemNumber")
+                .agg(F.sum(F.when(goods, F.col("Quantity"))).alias("Qty"),
+                     F.sum(F.when(goods, F.col("Amount"))).alias("SumA"),
+                     F.sum(F.when(goods, F.coalesce(F.try_divide(F.col("Amount"), F.col("Quantity")),
+                                                    F.lit(0)))).alias("SumAQ"),
+                     F.sum(F.when(disc, F.col("Amount"))).alias("Disc"),
+                     F.max(goods.cast("int")).alias("HasGoods")))
+    doc = Window.partitionBy(*DOC_KEY)
+    ratio = F.try_divide((F.col("__t") - F.col("__d")).cast("decimal(16,2)"),
+                         F.col("__t").cast("decimal(16,2)")).cast("decimal(22,19)")
     unit = F.col("SumAQ").cast("decimal(28,15)") * F.col("__r") / F.lit(vat).cast("decimal(2,1)")
-    return (items.join(totals, DOC_KEY)
+    return (per_item.withColumn("__t", F.sum("SumA").over(doc))
+            .withColumn("__d", F.coalesce(F.sum("Disc").over(doc), F.lit(0)))
+            .filter(F.col("HasGoods") == 1)
             .withColumn("__r", ratio)
             .select(*DOC_KEY, "ItemNumber", F.col("Qty").cast("decimal(22,2)").alias("Qty"),
                     F.coalesce(F.round(unit, 0), F.lit(0)).cast("decimal(36,0)").alias("UnitNetPrice"),

@@ -49,26 +49,59 @@ def monthly_movements(typed: DataFrame, until) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
 
 
-def roll_forward(parsed: DataFrame, monthly: DataFrame, as_of) -> DataFrame:
-    """Add each balance row's movements from the month after its period through the
-    month end before ``as_of`` and move it to that month; rows without such
-    movements keep their values and period.  One output row per input row."""
-    end = prior_month_end(as_of)
+def roll_forward_runs(parsed: DataFrame, monthly: DataFrame, as_ofs) -> DataFrame:
+    """The result of rolling every balance row forward at each date of ``as_ofs`` in
+    turn, each run starting from the previous run's rows; column MonthEnd names
+    the run.  One output row per input row and run.
+
+    A run adds the movements from the month after the row's current period
+    through its month end E and, when there were any, moves the period to E.
+    Chained, this means that after run k a row has gained exactly the movements
+    of the months after its *original* period through E_k, and its period is the
+    first run end on or after the latest such movement month (the original
+    period when there were none).  So all runs come out of one join of the
+    distinct (key, period) pairs with the monthly sums and one conditional
+    aggregate - no iteration, and the plan does not grow with the number of runs.
+    """
+    ends = sorted(prior_month_end(a) for a in as_ofs)
     periods = parsed.select(*KEY, *PERIOD).distinct().withColumn("__start", _period_start())
-    moved = (periods.join(monthly.filter(F.col("Month") <= date_lit(end)), KEY)
-             .filter(F.col("Month") >= F.col("__start"))
-             .groupBy(*KEY, *PERIOD)
-             .agg(F.sum("dq").alias("dq"), F.sum("dv").alias("dv"), F.sum("n").alias("n")))
-    j = parsed.join(moved, [*KEY, *PERIOD], "left")
+    later = (periods.join(monthly.filter(F.col("Month") <= date_lit(ends[-1])), KEY)
+             .filter(F.col("Month") >= F.col("__start")))
+    aggs = []
+    for k, e in enumerate(ends):
+        upto = F.col("Month") <= date_lit(e)
+        aggs += [F.sum(F.when(upto, F.col("dq"))).alias(f"dq{k}"), F.sum(F.when(upto, F.col("dv"))).alias(f"dv{k}"),
+                 F.sum(F.when(upto, F.col("n"))).alias(f"n{k}"), F.max(F.when(upto, F.col("Month"))).alias(f"m{k}")]
+    moved = later.groupBy(*KEY, *PERIOD).agg(*aggs)
+    runs = []
+    for k, e in enumerate(ends):
+        period_end = None
+        for e2 in ends[:k + 1]:
+            cond = F.col(f"m{k}") <= date_lit(e2)
+            period_end = F.when(cond, date_lit(e2)) if period_end is None else period_end.when(cond, date_lit(e2))
+        runs.append(F.struct(date_lit(e).alias("MonthEnd"), F.col(f"dq{k}").alias("dq"), F.col(f"dv{k}").alias("dv"),
+                             F.col(f"n{k}").alias("n"), period_end.alias("pe")))
+    per_run = moved.select(*KEY, *PERIOD, F.explode(F.array(*runs)).alias("__r"))
+    all_runs = F.explode(F.array(*[date_lit(e) for e in ends])).alias("MonthEnd")
+    j = (parsed.select("*", all_runs)
+         .join(per_run.select(*KEY, *PERIOD, *[F.col(f"__r.{c}").alias(c) for c in ("MonthEnd", "dq", "dv", "n", "pe")]),
+               [*KEY, *PERIOD, "MonthEnd"], "left"))
     has = F.coalesce(F.col("n"), F.lit(0)) > 0
     return j.select(
-        *KEY,
-        F.when(has, F.lit(end.year)).otherwise(F.col("LFGJA")).cast("int").alias("LFGJA"),
-        F.when(has, F.lit(end.month)).otherwise(F.col("LFMON")).cast("int").alias("LFMON"),
+        "MonthEnd", *KEY,
+        F.when(has, F.year("pe")).otherwise(F.col("LFGJA")).cast("int").alias("LFGJA"),
+        F.when(has, F.month("pe")).otherwise(F.col("LFMON")).cast("int").alias("LFMON"),
         F.when(has, F.col("LBKUM") + F.col("dq")).otherwise(F.col("LBKUM")).cast("decimal(38,0)").alias("LBKUM"),
         F.when(has, F.col("SALK3") + F.col("dv")).otherwise(F.col("SALK3")).cast("decimal(38,0)").alias("SALK3"))
 
 
+def roll_forward(parsed: DataFrame, monthly: DataFrame, as_of) -> DataFrame:
+    """Add each balance row's movements from the month after its period through the
+    month end before ``as_of`` and move it to that month; rows without such
+    movements keep their values and period.  One output row per input row."""
+    return roll_forward_runs(parsed, monthly, [as_of]).drop("MonthEnd")
+
+
 def roll_forward_balances(balances: DataFrame, lines: DataFrame, headers: DataFrame,
                           as_of="2024-03-13") -> DataFrame:
     """Month-end roll-forward of every balance row (repeats kept) from distinct movement lines."""
@@ -79,23 +112,14 @@ def roll_forward_balances(balances: DataFrame, lines: DataFrame, headers: DataFr
 def monthly_closing_balances(balances: DataFrame, lines: DataFrame, headers: DataFrame,
                              runs=("2023-12-01", "2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01")
                              ) -> DataFrame:
-    """Closing balances at each month end by rolling forward one month at a time.
+    """Closing balances at each month end, as if rolled forward one month at a time.
 
-    The monthly movement sums are computed once and shared by every run; each
-    run starts from the previous run's rows.  UnitCost = value / quantity,
-    rounded; NULL for a zero quantity.
+    Every run is computed at once by ``roll_forward_runs``.  UnitCost = value /
+    quantity, rounded half away from zero; NULL for a zero quantity.
     """
     typed = distinct_typed(lines, headers)
     last = max(as_date(r) for r in runs)
-    monthly = monthly_movements(typed, prior_month_end(last))
-    current = parse_balances(balances)
-    outputs = []
-    for run in runs:
-        current = roll_forward(current, monthly, run)
-        outputs.append(current.withColumn("MonthEnd", date_lit(prior_month_end(run))))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
+    out = roll_forward_runs(parse_balances(balances), monthly_movements(typed, prior_month_end(last)), runs)
     cost = F.round(F.try_divide(F.col("SALK3").cast("decimal(24,0)"), F.col("LBKUM").cast("decimal(18,0)")), 0)
     return out.select("MonthEnd", *KEY, *PERIOD, "LBKUM", "SALK3",
                       F.when(F.col("LBKUM") != 0, cost).cast("decimal(38,0)").alias("UnitCost"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,9 +167,12 @@ def weekly_store_scorecard(footfall: DataFrame, stores: DataFrame, pos_lines: Da
 
 def run_weekly_footfall_feed(spark: SparkSession, tables: str, as_of="2024-03-13",
                              out: str | None = None) -> DataFrame:
-    """Build the feed, export it as tab-separated text with a header, return it."""
+    """Build the feed, export it as tab-separated text with a header, return it.
+
+    The feed is kept (memory, spilling to disk) while it is exported, so the
+    returned frame is not computed a second time."""
     t = Tables(spark, tables)
-    feed = weekly_footfall_feed(t.footfall, t.stores, as_of)
+    feed = weekly_footfall_feed(t.footfall, t.stores, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     write_delimited(feed, out or scratch_dir(spark, "weekly_footfall_feed"), "\t", True)
     return feed
 

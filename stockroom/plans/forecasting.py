@@ -27,6 +27,7 @@ from stockroom.operators.pricing import price_timeline
 from stockroom.operators.stores import shop_code_map
 from stockroom.plans.catalogue import latest_product_version
 from stockroom.plans.footfall import daily_visitors
+from stockroom.session import materialize
 from stockroom.sources.tables import Tables
 
 # ---- predictors over an array of past values, most recent last -----------------
@@ -172,10 +173,10 @@ def store_clusters_by_footfall_profile(footfall: DataFrame, stores: DataFrame, k
     """Cluster shops by the shape of their hourly visitor profile (k-means to a fixed point).
 
     Seeds are the shops at evenly spaced quantiles of the evening share.  Each
-    iteration is checkpointed to cut the lineage; it stops when no shop changes
-    cluster.  A cluster left empty restarts at the shop farthest from its centre.
+    iteration is written to the shared checkpoint folder to cut the lineage; it
+    stops when no shop changes cluster.  A cluster left empty restarts at the shop farthest from its centre.
     """
-    profiles = hourly_profiles(footfall, stores).checkpoint(eager=True)
+    profiles = materialize(hourly_profiles(footfall, stores), "shop_profiles")
     spark = profiles.sparkSession
     evening = F.aggregate(F.slice("p", 19, 6), F.lit(0.0), lambda acc, x: acc + x)
     probs = [i / k for i in range(1, k)]
@@ -183,11 +184,11 @@ def store_clusters_by_footfall_profile(footfall: DataFrame, stores: DataFrame, k
     bucketed = (profiles.withColumn("__e", evening).crossJoin(F.broadcast(bounds))
                 .withColumn("Cluster", F.size(F.filter("__b", lambda b: b < F.col("__e")))))
     centres = (bucketed.groupBy("Cluster").agg(F.min(F.struct("__e", "ShopNo", "p")).alias("s"))
-               .select("Cluster", F.col("s.p").alias("c"))).checkpoint(eager=True)
+               .select("Cluster", F.col("s.p").alias("c")))
     previous = None
     for _ in range(max_iterations):
-        centres = _refill(profiles, centres, k, spark).checkpoint(eager=True)
-        assigned = _assign(profiles, centres).checkpoint(eager=True)
+        centres = materialize(_refill(profiles, centres, k, spark), "cluster_centres")
+        assigned = materialize(_assign(profiles, centres), "cluster_assignment")
         if previous is not None:
             moved = (assigned.alias("a").join(previous.alias("b"), "ShopNo")
                      .filter(F.col("a.Cluster") != F.col("b.Cluster")).count())

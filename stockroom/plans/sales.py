@@ -9,6 +9,7 @@ pushes down to the scan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -337,8 +338,11 @@ def run_billing_cost_lookup(spark: SparkSession, tables: str, as_of="2024-03-13"
 
 def run_weekly_sales_feed(spark: SparkSession, tables: str, as_of="2024-03-13",
                           out: str | None = None) -> DataFrame:
-    """Build the feed, export it as tab-separated text with a header, return it."""
-    feed = weekly_sales_feed(Tables(spark, tables), as_of)
+    """Build the feed, export it as tab-separated text with a header, return it.
+
+    The feed is kept (memory, spilling to disk) while it is exported, so the
+    returned frame is not computed a second time."""
+    feed = weekly_sales_feed(Tables(spark, tables), as_of).persist(StorageLevel.MEMORY_AND_DISK)
     write_delimited(feed, out or scratch_dir(spark, "weekly_sales_feed"), "\t", True)
     return feed
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from stockroom.functions.dates import (
 )
 from stockroom.functions.prices import net_price, unit_cost
 from stockroom.operators.movements import distinct_typed, monthly_net, type_movements
-from stockroom.operators.pricing import price_with_fallback
+from stockroom.operators.pricing import winner_tables
 from stockroom.operators.stores import shop_by_equal_code
 from stockroom.plans.balances import KEY, parse_balances, roll_forward_balances, _period_start
 from stockroom.plans.catalogue import latest_barcode, latest_product_version
@@ -46,8 +47,7 @@ def net_stock_movements(lines: DataFrame, headers: DataFrame) -> DataFrame:
                                      "LastPosting", "Lines")
 
 
-def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTRY,
-                       fallback: str = "best") -> DataFrame:
+def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTRY) -> DataFrame:
     """Opening balances plus this month's net movements per item and active store,
     with landed cost, price with store fallback as of ``as_of`` and barcode.
 
@@ -75,16 +75,19 @@ def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTR
     products = latest_product_version(t.products).select("Company", "ItemNumber", "Specification1")
     stocked = (on_hand.join(shops, F.col("Warehouse") == F.col("Code")).drop("Code")
                .join(products, "ItemNumber"))
-    # prices are offered for the store codes of the price list only
-    price_stores = t.price_list.select(F.trim("Entitycode1").alias("Store")).distinct()
-    requests = (stocked.select("Company", "ItemNumber", F.col("Warehouse").alias("Store")).distinct()
-                .join(price_stores, "Store", "left_semi"))
-    prices = (price_with_fallback(requests, t.price_list, as_of, fallback)
-              .select("Company", "ItemNumber", F.col("Store").alias("Warehouse"), "SalesCampaign",
-                      "SalesPrice"))
+    # store winner, else the item's best store winner - offered for the store
+    # codes of the price list only; each lookup is one row per key
+    own, fb = winner_tables(t.price_list, as_of)
+    price_stores = (t.price_list.select(F.trim("Entitycode1").alias("Warehouse")).distinct()
+                    .withColumn("__listed", F.lit(True)))
     barcodes = latest_barcode(t.barcodes).select("Company", "ItemNumber", "AliasNumber")
-    full = (stocked.join(prices, ["Company", "ItemNumber", "Warehouse"], "left")
+    full = (stocked.join(own.withColumnRenamed("Store", "Warehouse"), ["Company", "ItemNumber", "Warehouse"], "left")
+            .join(fb, ["Company", "ItemNumber"], "left")
+            .join(price_stores, "Warehouse", "left")
             .join(barcodes, ["Company", "ItemNumber"], "left"))
+    listed = F.coalesce(F.col("__listed"), F.lit(False))
+    full = (full.withColumn("SalesCampaign", F.when(listed, F.coalesce("__sc", "__fc")))
+            .withColumn("SalesPrice", F.when(listed, F.coalesce("__sp", "__fp"))))
     net = net_price("SalesPrice", 2)
     return full.select(
         F.lit(country).alias("Country"),
@@ -263,8 +266,11 @@ def run_net_stock_movements(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_stock_on_hand_feed(spark: SparkSession, tables: str, as_of="2024-03-13",
                            out: str | None = None) -> DataFrame:
-    """Build the feed, export it as tab-separated text with a header, return it."""
-    feed = stock_on_hand_feed(Tables(spark, tables), as_of)
+    """Build the feed, export it as tab-separated text with a header, return it.
+
+    The feed is kept (memory, spilling to disk) while it is exported, so the
+    returned frame is not computed a second time."""
+    feed = stock_on_hand_feed(Tables(spark, tables), as_of).persist(StorageLevel.MEMORY_AND_DISK)
     write_delimited(feed, out or scratch_dir(spark, "stock_on_hand_feed"), "\t", True)
     return feed
 

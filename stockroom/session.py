@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # sides, partition coalescing, skew-join splitting), UTC session time and ANSI
@@ -74,3 +74,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared checkpoint
+    root and return the table read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes ``df`` once; a lost
+    executor afterwards re-reads the table instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

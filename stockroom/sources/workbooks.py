@@ -28,6 +28,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import materialize
+
 # Sheet writers run on executors; ship this module's helpers with them so the
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -127,11 +129,10 @@ def _atomic_write(path: str, data: bytes) -> None:
 def number_rows(df: DataFrame, group_col: str, capacity: int) -> DataFrame:
     """Add ``Sheet`` (1-based) so that each group's rows fill sheets of ``capacity``
     rows in turn, without sorting a whole group in one task."""
-    # Partition ids and read order are frozen by a checkpoint, so the counts and
-    # the row numbers below see the same assignment even after a retry.
-    tagged = (df.withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    # Partition ids and read order are frozen in a written table, so the counts
+    # and the row numbers below see the same assignment even after a retry.
+    tagged = materialize(df.withColumn("__pid", F.spark_partition_id())
+                         .withColumn("__mid", F.monotonically_increasing_id()), "workbook_rows")
     counts = tagged.groupBy(group_col, "__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(
         Window.partitionBy(group_col).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
