@@ -91,5 +91,5 @@ def test_plans_stay_on_the_jvm_and_push_filters(spark, tables_small):
     soh = _plan(stock_on_hand_feed(t))
     assert "Python" not in soh and "CartesianProduct" not in soh and "BroadcastNestedLoopJoin" not in soh
     # column pruning: the movement scan reads only the columns the feed needs
-    scan = [ln for ln in soh.splitlines() if "movement_lines" in ln and "ReadSchema" in ln][0]
-    assert "KUNNR" not in scan and "LGORT" not in scan
+    scans = [ln for ln in soh.splitlines() if ln.startswith("ReadSchema") and "MENGE" in ln]
+    assert scans and all("KUNNR" not in ln and "LGORT" not in ln for ln in scans)
