@@ -47,13 +47,15 @@ def net_stock_movements(lines: DataFrame, headers: DataFrame) -> DataFrame:
                                      "LastPosting", "Lines")
 
 
-def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTRY) -> DataFrame:
-    """Opening balances plus this month's net movements per item and active store,
-    with landed cost, price with store fallback as of ``as_of`` and barcode.
+def _stock_priced(t: Tables, as_of) -> DataFrame:
+    """Stock on hand per item, company and active store with its price lookups.
 
     Movement value ignores minus signs and quantity is negative only for a
     leading minus (the feed's reading of the extract); stores match by equal
-    trimmed code.  Unpriced items stay, with NULL prices.
+    trimmed code.  Price: the store's winner at ``as_of``, else the item's best
+    store winner - offered only for store codes of the price list.  Columns
+    include ItemNumber, Warehouse, Company, ShopNo, Specification1, q, v,
+    SalesCampaign, SalesPrice, AliasNumber and PriceSource.
     """
     sunday = last_week(as_of)[1]
     start = month_start(as_of)
@@ -75,8 +77,7 @@ def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTR
     products = latest_product_version(t.products).select("Company", "ItemNumber", "Specification1")
     stocked = (on_hand.join(shops, F.col("Warehouse") == F.col("Code")).drop("Code")
                .join(products, "ItemNumber"))
-    # store winner, else the item's best store winner - offered for the store
-    # codes of the price list only; each lookup is one row per key
+    # each lookup is one row per key, joined straight onto the stock rows
     own, fb = winner_tables(t.price_list, as_of)
     price_stores = (t.price_list.select(F.trim("Entitycode1").alias("Warehouse")).distinct()
                     .withColumn("__listed", F.lit(True)))
@@ -86,8 +87,18 @@ def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTR
             .join(price_stores, "Warehouse", "left")
             .join(barcodes, ["Company", "ItemNumber"], "left"))
     listed = F.coalesce(F.col("__listed"), F.lit(False))
-    full = (full.withColumn("SalesCampaign", F.when(listed, F.coalesce("__sc", "__fc")))
-            .withColumn("SalesPrice", F.when(listed, F.coalesce("__sp", "__fp"))))
+    source = (F.when(listed & F.col("__sp").isNotNull(), "store")
+              .when(listed & F.col("__fp").isNotNull(), "fallback").otherwise("none"))
+    return (full.withColumn("SalesCampaign", F.when(listed, F.coalesce("__sc", "__fc")))
+            .withColumn("SalesPrice", F.when(listed, F.coalesce("__sp", "__fp")))
+            .withColumn("PriceSource", source))
+
+
+def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTRY) -> DataFrame:
+    """Opening balances plus this month's net movements per item and active store,
+    with landed cost, price with store fallback as of ``as_of`` and barcode.
+    Unpriced items stay, with NULL prices; identical rows once."""
+    full = _stock_priced(t, as_of)
     net = net_price("SalesPrice", 2)
     return full.select(
         F.lit(country).alias("Country"),
@@ -104,6 +115,15 @@ def stock_on_hand_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTR
     ).distinct()
 
 
+def stock_feed_price_check(t: Tables, as_of="2024-03-13") -> DataFrame:
+    """Stock-feed lines priced from the item's fallback rather than the store's own
+    price, or not priced at all, with the price used."""
+    return (_stock_priced(t, as_of).filter(F.col("PriceSource") != "store")
+            .select("Company", "ItemNumber", "Warehouse", F.col("ShopNo").alias("StoreName"),
+                    F.col("q").cast("decimal(36,2)").alias("OnHandQty"), "PriceSource", "SalesCampaign",
+                    "SalesPrice"))
+
+
 def daily_stock_position(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Running stock position per item and store on each day with movements."""
     typed = distinct_typed(lines, headers)
@@ -275,6 +295,10 @@ def run_stock_on_hand_feed(spark: SparkSession, tables: str, as_of="2024-03-13",
     return feed
 
 
+def run_stock_feed_price_check(spark: SparkSession, tables: str, as_of="2024-03-13") -> DataFrame:
+    return stock_feed_price_check(Tables(spark, tables), as_of)
+
+
 def run_daily_stock_position(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return daily_stock_position(t.movement_lines, t.movement_headers)
