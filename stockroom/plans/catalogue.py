@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.dates import pos_date
+from stockroom.functions.dates import day_number, pos_date
 from stockroom.operators.asof import as_of_lookup
 from stockroom.operators.pricing import (
     PRICE_KEY, effective_price, price_entries, price_timeline, price_with_fallback,
 )
 from stockroom.operators.ranking import first_per_key
+from stockroom.operators.sizing import broadcast_if_small
 from stockroom.operators.stores import shop_code_map
 from stockroom.sources.tables import Tables
 
@@ -56,14 +57,14 @@ def price_with_store_fallback(price_list: DataFrame, cutoff="2024-03-13",
     """Price for every (Company, ItemNumber) at every store code of the price list,
     falling back to the item's best store price where the store has none.
 
-    The request list is the product of the priced items and the store codes;
-    the store list is small (one row per store code) and is joined as the
-    broadcast side of that product.
+    The request list is the product of the priced items and the store codes,
+    which is the result's size by definition.  The store codes are broadcast
+    to the items when a bounded count shows they are few (one row per store).
     """
     entries = price_entries(price_list)
     items = entries.select("Company", "ItemNumber").distinct()
     stores = entries.select("Store").distinct()
-    requests = items.crossJoin(F.broadcast(stores))
+    requests = items.crossJoin(broadcast_if_small(stores))
     return (price_with_fallback(requests, price_list, cutoff, fallback)
             .select("Company", "ItemNumber", "Store", "SalesCampaign", "SalesPrice", "FromStore"))
 
@@ -83,7 +84,6 @@ def store_code_matches(stores: DataFrame, pos_lines: DataFrame, return_lines: Da
 def price_tie_report(price_list: DataFrame, cutoff="2024-03-10") -> DataFrame:
     """Store prices whose winning entries tie on campaign, validity and creation
     stamp but carry different prices, so the choice between them is arbitrary."""
-    from stockroom.functions.dates import day_number
     cands = price_entries(price_list).filter(F.col("ValidFrom") <= day_number(cutoff))
     w = Window.partitionBy(*PRICE_KEY).orderBy(
         F.col("SalesCampaign").asc_nulls_first(), F.col("ValidFrom").desc(),
