@@ -166,3 +166,32 @@ def test_clusters_are_a_fixed_point(t):
     for s, c in clusters.items():
         own = dist(profiles[s], means[c])
         assert all(own <= dist(profiles[s], means[o]) + 1e-12 for o in range(4))
+
+
+def test_price_elasticity_recovers_a_known_slope(spark):
+    """Made-up sales where weekly units follow price ** -1.5 exactly for every item-store."""
+    from decimal import Decimal
+
+    from stockroom.plans.forecasting import price_elasticity_by_style
+    prices, pos, products = [], [], []
+    mondays = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * w) for w in range(8)]
+    for item in ("A1", "A2"):
+        products.append((110, item, "STYLE-A", "BLK", "M", "10", 20230101))
+        for store in ("1001", "1002"):
+            for w, monday in enumerate(mondays):
+                price = 100_000 if w < 4 else 150_000
+                day = monday.year * 10000 + monday.month * 100 + monday.day
+                if w in (0, 4):
+                    prices.append((110, item, store, "C", day, day, 1, Decimal(price)))
+                units = round(1e9 * price ** -1.5, 2)
+                pos.append((110, item, store, day + 1, w, Decimal(str(units)), 31, Decimal(price), None))
+    p = spark.createDataFrame(prices, "Company int, ItemNumber string, Entitycode1 string, SalesCampaign string, "
+                                      "ValidFrom int, CreateDate int, CreateTime int, SalesPrice decimal(18,2)")
+    s = spark.createDataFrame(pos, "Company int, ItemNumber string, Warehouse string, CreateDate int, "
+                                   "InvoiceNumber bigint, InvoiceQuantity decimal(12,2), InvoiceType int, "
+                                   "LocalAmount decimal(18,2), LotNumber string")
+    pr = spark.createDataFrame(products, "Company int, ItemNumber string, Specification1 string, "
+                                         "DimensionX string, DimensionY string, BusinessArea string, CreateDate int")
+    row = price_elasticity_by_style(s, p, pr).collect()[0]
+    assert row["Style"] == "STYLE-A" and row["Observations"] == 32
+    assert abs(row["Elasticity"] - (-1.5)) < 1e-3
