@@ -73,10 +73,27 @@ def type_movements(lines: DataFrame, headers: DataFrame, quantity_sign: str = "a
                     *keep))
 
 
-def distinct_typed(lines: DataFrame, headers: DataFrame, **kw) -> DataFrame:
-    """Typed lines with exact repeated deliveries counted once (whole-row distinct
-    on the raw line, combined map-side) and a known posting date."""
-    return type_movements(lines.distinct(), headers, **kw).filter(F.col("PostingDate").isNotNull())
+# Raw columns the typing reads; with the line key they identify a delivered line.
+TYPED_FROM = ["MBLNR", "MJAHR", "ZEILE", "BWART", "MATNR", "WERKS", "SHKZG", "MENGE", "DMBTR",
+              "VFDAT", "HSDAT", "XAUTO"]
+
+
+def distinct_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw lines with repeated deliveries counted once, projected to the columns the
+    typing needs.
+
+    Lines equal in (MBLNR, MJAHR, ZEILE) are copies of one line, so a distinct over
+    the key and the needed columns keeps exactly the rows a whole-row distinct
+    keeps, while the shuffle carries a third of the extract's columns.  It is
+    combined map-side, so a line delivered many times costs one row per task.
+    """
+    return lines.select(*dict.fromkeys([*TYPED_FROM, *keep])).distinct()
+
+
+def distinct_typed(lines: DataFrame, headers: DataFrame, keep: Sequence[str] = (), **kw) -> DataFrame:
+    """Typed lines, each delivered line once, with a known posting date."""
+    return (type_movements(distinct_lines(lines, keep), headers, keep=keep, **kw)
+            .filter(F.col("PostingDate").isNotNull()))
 
 
 def net_movements(typed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.dates import as_date, date_lit, month_first, prior_month_end
 from stockroom.functions.numbers import amount, item_number, quantity
 from stockroom.operators.maintenance import upsert
-from stockroom.operators.movements import distinct_typed, type_movements
+from stockroom.operators.movements import distinct_lines, distinct_typed, type_movements
 from stockroom.session import scratch_dir
 from stockroom.sources.tables import Tables, write_version
 
@@ -136,7 +136,7 @@ def rebuild_balances(balances: DataFrame, batch: DataFrame, headers: DataFrame,
     Warehouse, LFGJA, LFMON, LBKUM, SALK3, New.
     """
     end = prior_month_end(as_of)
-    typed = (type_movements(batch.distinct(), headers, keep=["XAUTO"])
+    typed = (type_movements(distinct_lines(batch), headers, keep=["XAUTO"])
              .filter(F.col("XAUTO").isNull() & (F.col("PostingDate") < date_lit(end))))
     net = (typed.groupBy(*KEY)
            .agg(F.sum(F.col("Sign") * F.col("Quantity")).cast("decimal(38,0)").alias("Q"),
