@@ -93,36 +93,44 @@ def _cell(ref: str, text, style: int) -> str:
     return f'<c r="{ref}" s="{style}" t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
 
 
-def sheet_xml(columns: list[str], rows: pd.DataFrame) -> str:
-    """One worksheet: header row plus text rows, widths fitted to the longest text."""
+def write_sheet_xml(fh, columns: list[str], rows: pd.DataFrame, chunk_rows: int = 10_000) -> None:
+    """Write one worksheet to the binary file ``fh``: header row plus text rows.
+
+    Column widths are fitted to the longest text with one vectorised pass, since
+    they precede the rows in the file; the rows are then written in chunks, so
+    a sheet never exists as one string in memory.
+    """
     letters = [_column_letter(i) for i in range(len(columns))]
-    widths = [len(c) for c in columns]
-    out = []
-    out.append("".join(_cell(f"{letters[i]}1", c, 1) for i, c in enumerate(columns)))
-    values = rows[columns].astype(object).where(rows[columns].notna(), None).values.tolist()
-    for r, record in enumerate(values, start=2):
-        cells = []
-        for i, v in enumerate(record):
-            if v is not None:
-                widths[i] = max(widths[i], len(str(v)))
-            cells.append(_cell(f"{letters[i]}{r}", v, 2))
-        out.append("".join(cells))
+    widths = []
+    for c in columns:
+        lengths = rows[c].dropna().astype(str).str.len()
+        widths.append(max(len(c), int(lengths.max()) if len(lengths) else 0))
     cols = "".join(f'<col min="{i + 1}" max="{i + 1}" width="{min(w, 100) + 2}" customWidth="1"/>'
                    for i, w in enumerate(widths))
-    body = "".join(f'<row r="{r}">{cells}</row>' for r, cells in enumerate(out, start=1))
-    return ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-            f'<cols>{cols}</cols><sheetData>{body}</sheetData></worksheet>')
+    fh.write(('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+              '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+              f'<cols>{cols}</cols><sheetData><row r="1">'
+              + "".join(_cell(f"{letters[i]}1", c, 1) for i, c in enumerate(columns))
+              + "</row>").encode("utf-8"))
+    for start in range(0, len(rows), chunk_rows):
+        part = rows[columns].iloc[start:start + chunk_rows]
+        values = part.astype(object).where(part.notna(), None).values.tolist()
+        text = "".join(
+            f'<row r="{r}">' + "".join(_cell(f"{letters[i]}{r}", v, 2) for i, v in enumerate(record)) + "</row>"
+            for r, record in enumerate(values, start=start + 2))
+        fh.write(text.encode("utf-8"))
+    fh.write(b"</sheetData></worksheet>")
 
 
 def _safe_name(value) -> str:
     return re.sub(r"[^0-9A-Za-z_.-]", "_", str(value)) or "_"
 
 
-def _atomic_write(path: str, data: bytes) -> None:
+def _atomic_write(path: str, write) -> None:
+    """Write through ``write(fh)`` to a temporary name, then move it into place."""
     tmp = f"{path}.tmp-{os.getpid()}"
     with open(tmp, "wb") as fh:
-        fh.write(data)
+        write(fh)
     os.replace(tmp, path)
 
 
@@ -162,7 +170,7 @@ def write_workbooks(df: DataFrame, path: str, group_col: str,
         folder = os.path.join(parts_dir, _safe_name(group))
         os.makedirs(folder, exist_ok=True)
         _atomic_write(os.path.join(folder, f"sheet{sheet}.xml"),
-                      sheet_xml(columns, pdf).encode("utf-8"))
+                      lambda fh: write_sheet_xml(fh, columns, pdf))
         return pd.DataFrame({group_col: [group], "Sheet": [sheet], "Rows": [len(pdf)]})
 
     manifest = (numbered.groupBy(group_col, "Sheet")
