@@ -86,13 +86,33 @@ def test_named_files_one_output_per_name(spark, workdir):
     assert counts == {"sales_1001": 2, "sales_1002": 1, "sales_": 1}
     for folder in os.listdir(path):
         if folder.startswith("FileName="):
-            files = [f for f in os.listdir(os.path.join(path, folder)) if f.startswith("part-")]
+            files = [os.path.join(path, folder, sub, f) for sub in os.listdir(os.path.join(path, folder))
+                     for f in os.listdir(os.path.join(path, folder, sub)) if f.startswith("part-")]
             assert len(files) == 1
-            with open(os.path.join(path, folder, files[0]), encoding="utf-8") as fh:
+            with open(files[0], encoding="utf-8") as fh:
                 first = fh.readline().rstrip("\n")
             assert first == "\t".join(pos.columns) and "FileName" not in first
 
 
+def test_named_files_split_a_large_name(spark, workdir):
+    from stockroom.sources.delimited import write_named
+    rows = [("big", i) for i in range(25)] + [("small", 1)]
+    df = spark.createDataFrame(rows, "name string, n int").repartition(3)
+    path = os.path.join(workdir, "split")
+    write_named(df, path, "name", ",", True, rows_per_file=10)
+    files = {}
+    for root, _, names in os.walk(path):
+        for f in names:
+            if f.startswith("part-"):
+                with open(os.path.join(root, f), encoding="utf-8") as fh:
+                    files[os.path.join(root, f)] = fh.read().splitlines()
+    big = [lines for p, lines in files.items() if "name=big" in p]
+    small = [lines for p, lines in files.items() if "name=small" in p]
+    assert len(small) == 1 and small[0] == ["n", "1"]
+    assert 2 <= len(big) <= 3 and all(lines[0] == "n" and "n" not in lines[1:] for lines in big)
+    assert sorted(int(v) for lines in big for v in lines[1:]) == list(range(25))
+
+
 def test_workbooks_split_sheets_and_format_header(spark, workdir):
     rows = [(f"S{i % 2}", str(i), None if i % 5 == 0 else f"v{i}") for i in range(23)]
     df = spark.createDataFrame(rows, "store string, n string, v string").repartition(4)
