@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.dates import as_date, date_lit, day_number, pos_date, week_start
+from stockroom.functions.dates import as_date, date_lit, pos_date, week_start
 from stockroom.operators.asof import as_of_lookup
 from stockroom.operators.pricing import price_timeline
 from stockroom.operators.stores import shop_code_map

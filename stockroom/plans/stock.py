@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.dates import (
-    as_date, date_lit, day_number, feed_date, last_week, last_weeks, month_first, month_start,
+    as_date, date_lit, day_number, last_week, last_weeks, month_first, month_start,
 )
 from stockroom.functions.prices import net_price, unit_cost
 from stockroom.operators.movements import distinct_typed, monthly_net, type_movements
