@@ -1,11 +1,13 @@
 """Running totals over a global order, without a single-partition window.
 
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
-Here rows are first cut into value ranges (bucket boundaries from an
-approximate-percentile aggregate, broadcast as one row), each bucket's total is
-computed (at most ``buckets`` rows), bucket offsets come from a window over
-those few totals, and the running sum is finished inside each bucket.  Equal
-values always share a bucket, so the order inside a bucket decides ties.
+Here rows are range-partitioned on the full sort key (value descending, then
+the tie-break columns) - Spark's own sampled range partitioning, which also
+splits long runs of equal values - and the assignment is written to the shared
+checkpoint folder so that partition totals and running sums see the same
+split.  Each partition's offset is the sum of the partitions before it (at most
+as many rows as partitions), and the running sum is finished inside each
+partition.
 """
 
 from __future__ import annotations
@@ -15,24 +17,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import materialize
+
 
 def running_share(df: DataFrame, value_col: str, tiebreak: Sequence[Column],
-                  buckets: int = 64) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add ``Running`` (sum of ``value_col`` over rows ordered by value descending,
     then ``tiebreak``, up to and including each row) and ``Total``."""
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(value_col), probs, 1000).alias("__bounds"),
-                    F.sum(value_col).alias("Total"))
-    v = F.col(value_col)
-    with_bucket = (df.crossJoin(F.broadcast(bounds))
-                   .withColumn("__b", F.size(F.filter("__bounds", lambda b: b > v)))
-                   .drop("__bounds"))
-    per_bucket = with_bucket.groupBy("__b").agg(F.sum(value_col).alias("__bt"))
-    offsets = per_bucket.withColumn(
-        "__off", F.coalesce(F.sum("__bt").over(Window.orderBy("__b").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).drop("__bt")
-    w = (Window.partitionBy("__b").orderBy(v.desc(), *tiebreak)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (with_bucket.join(F.broadcast(offsets), "__b")
-            .withColumn("Running", F.col("__off") + F.sum(v).over(w))
-            .drop("__b", "__off"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(value_col).desc(), *tiebreak]
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("__p", F.spark_partition_id()),
+                         "running_share")
+    totals = ranged.groupBy("__p").agg(F.sum(value_col).alias("__pt"))
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__pt").over(
+        Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("__pt")
+    total = totals.agg(F.sum("__pt").alias("Total"))
+    w = Window.partitionBy("__p").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(F.broadcast(offsets), "__p").crossJoin(F.broadcast(total))
+            .withColumn("Running", F.col("__off") + F.sum(value_col).over(w))
+            .drop("__p", "__off"))

@@ -195,3 +195,16 @@ def test_price_elasticity_recovers_a_known_slope(spark):
     row = price_elasticity_by_style(s, p, pr).collect()[0]
     assert row["Style"] == "STYLE-A" and row["Observations"] == 32
     assert abs(row["Elasticity"] - (-1.5)) < 1e-3
+
+
+def test_running_share_splits_long_ties(spark):
+    """Made-up values: most rows share one value; shares follow the sorted order exactly."""
+    from stockroom.operators.sequences import running_share
+    rows = [(f"i{k:03d}", 5.0) for k in range(60)] + [("top", 50.0), ("low", 1.0)]
+    df = spark.createDataFrame(rows, "item string, v double")
+    got = {r["item"]: r["Running"] for r in running_share(df, "v", [F.col("item").asc()], partitions=4).collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    acc = 0.0
+    for item, v in ordered:
+        acc += v
+        assert abs(got[item] - acc) < 1e-9
