@@ -8,6 +8,8 @@ each one in a single reading task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from stockroom.session import materialize, scratch_dir
 
 SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 REVISIT_BYTES = 100
 HTTP_HEAD = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              b"Transfer-Encoding: chunked\r\n\r\n")
@@ -26,6 +29,25 @@ RECORDS = ("file string, record_id string, kind string, uri string, origin strin
            "total_bytes long, refers_to string, digest string, block binary")
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema, size_of: str) -> Iterator[pa.RecordBatch]:
+    """``rows`` in record batches of about ``BATCH_BYTES`` in the column ``size_of``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[size_of] or b"")
+        if size >= BATCH_BYTES or len(held) >= 10_000:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def row_dicts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of ``batches``, one at a time."""
+    for batch in batches:
+        for values in zip(*batch.columns, strict=True):
+            yield {name: value.as_py() for name, value in zip(batch.schema.names, values, strict=True)}
+
+
 def chunked(payload: bytes, size: int) -> bytes:
     """``payload`` in HTTP/1.1 chunked transfer framing."""
     parts = [payload[i:i + size] for i in range(0, len(payload), size)]
@@ -66,28 +88,29 @@ def _record(kind: str, record_id: str, block: bytes, **fields) -> bytes:
 def _records(segment_bytes: int, chunk_bytes: int):
     """The archive records of each page: a revisit, or a response with its continuations."""
 
+    def records(page: dict) -> list[bytes]:
+        uri = "".join((page["uri"] or "about:blank").split())
+        about = {"WARC-Target-URI": uri, "WARC-Payload-Digest": f"sha256:{page['digest']}"}
+        name = page["record_id"]
+        if page["refers_to"] is not None:
+            return [_record("revisit", name, b"", **about, **{
+                "WARC-Profile": PROFILE, "WARC-Refers-To": f"<{page['refers_to']}>"})]
+        block = HTTP_HEAD + chunked(page["payload"], chunk_bytes)
+        parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
+        kind = {"Content-Type": "application/http; msgtype=response"}
+        if len(parts) > 1:
+            kind["WARC-Segment-Number"] = "1"
+        out = [_record("response", name, parts[0], **about, **kind)]
+        for number, part in enumerate(parts[1:], 2):
+            last = {"WARC-Segment-Total-Length": len(block)} if number == len(parts) else {}
+            out.append(_record("continuation", f"{name}:{number}", part, **{
+                "WARC-Target-URI": uri, "WARC-Segment-Origin-ID": f"<{name}>",
+                "WARC-Segment-Number": number}, **last))
+        return out
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                uri = "".join((page["uri"] or "about:blank").split())
-                about = {"WARC-Target-URI": uri, "WARC-Payload-Digest": f"sha256:{page['digest']}"}
-                name = page["record_id"]
-                if page["refers_to"] is not None:
-                    out = [_record("revisit", name, b"", **about, **{
-                        "WARC-Profile": PROFILE, "WARC-Refers-To": f"<{page['refers_to']}>"})]
-                else:
-                    block = HTTP_HEAD + chunked(page["payload"], chunk_bytes)
-                    parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
-                    kind = {"Content-Type": "application/http; msgtype=response"}
-                    if len(parts) > 1:
-                        kind["WARC-Segment-Number"] = "1"
-                    out = [_record("response", name, parts[0], **about, **kind)]
-                    for number, part in enumerate(parts[1:], 2):
-                        last = {"WARC-Segment-Total-Length": len(block)} if number == len(parts) else {}
-                        out.append(_record("continuation", f"{name}:{number}", part, **{
-                            "WARC-Target-URI": uri, "WARC-Segment-Origin-ID": f"<{name}>",
-                            "WARC-Segment-Number": number}, **last))
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
+        return in_batches(({"record": record} for page in row_dicts(batches) for record in records(page)),
+                          pa.schema([("record", pa.binary())]), "record")
 
     return run
 
@@ -140,28 +163,22 @@ def parse_records(lines: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byte
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ((file, line) for batch in batches
-            for file, line in zip(batch.column("file").to_pylist(), batch.column("line").to_pylist(), strict=True))
-    pending = next(rows, None)
-    while pending is not None:
-        file = pending[0]
-
-        def own_lines():
-            nonlocal pending
-            while pending is not None and pending[0] == file:
-                line, pending = pending[1], None
-                pending = next(rows, None)
-                yield line
-
-        for fields, block in parse_records(own_lines()):
-            inner = lambda name: fields[name].strip("<>") if name in fields else None
-            number = lambda name: int(fields[name]) if name in fields else None
-            yield pa.RecordBatch.from_pylist([{
-                "file": file, "record_id": inner("warc-record-id"), "kind": fields.get("warc-type"),
-                "uri": fields.get("warc-target-uri"), "origin": inner("warc-segment-origin-id"),
-                "segment": number("warc-segment-number"), "total_bytes": number("warc-segment-total-length"),
-                "refers_to": inner("warc-refers-to"), "digest": fields.get("warc-payload-digest"),
-                "block": block}], SCHEMA)
+    lines = ((file, line) for batch in batches
+             for file, line in zip(batch.column("file").to_pylist(), batch.column("line").to_pylist(), strict=True))
+
+    def rows() -> Iterator[dict]:
+        for file, own in groupby(lines, key=itemgetter(0)):
+            for fields, block in parse_records(line for _, line in own):
+                inner = lambda name, fields=fields: fields[name].strip("<>") if name in fields else None
+                number = lambda name, fields=fields: int(fields[name]) if name in fields else None
+                yield {"file": file, "record_id": inner("warc-record-id"), "kind": fields.get("warc-type"),
+                       "uri": fields.get("warc-target-uri"), "origin": inner("warc-segment-origin-id"),
+                       "segment": number("warc-segment-number"),
+                       "total_bytes": number("warc-segment-total-length"),
+                       "refers_to": inner("warc-refers-to"), "digest": fields.get("warc-payload-digest"),
+                       "block": block}
+
+    return in_batches(rows(), SCHEMA, "block")
 
 
 SCHEMA = pa.schema([(name, {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[kind])
@@ -176,16 +193,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            segments = {s["segment"]: s["block"] for s in row["segments"]}
-            block = b"".join(segments[number] for number in sorted(segments))
-            whole = (sorted(segments) == list(range(1, len(segments) + 1))
-                     and (row["total_bytes"] == len(block) if row["segmented"] else True))
-            yield pa.RecordBatch.from_pylist(
-                [{"record_id": row["record_id"], "payload": http_payload(block) if whole else None}],
-                pa.schema([("record_id", pa.string()), ("payload", pa.binary())]))
+    def payload(row: dict) -> bytes | None:
+        segments = {s["segment"]: s["block"] for s in row["segments"]}
+        numbers = sorted(segments)
+        block = b"".join(segments[number] for number in numbers)
+        whole = numbers == list(range(1, len(numbers) + 1)) and (
+            not row["segmented"] or row["total_bytes"] == len(block))
+        return http_payload(block) if whole else None
+
+    return in_batches(({"record_id": row["record_id"], "payload": payload(row)} for row in row_dicts(batches)),
+                      pa.schema([("record_id", pa.string()), ("payload", pa.binary())]), "payload")
 
 
 def read_payloads(records: DataFrame) -> DataFrame:
