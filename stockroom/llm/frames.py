@@ -20,9 +20,24 @@ def pick(df: DataFrame, **columns: str) -> DataFrame:
     Columns are found by their exact spelling, the first one winning, so further
     columns of any name (``TEXT`` beside ``text``, names used inside a job) do no harm.
     """
-    names = df.columns
-    numbered = df.toDF(*(f"c{i}" for i in range(len(names))))
-    return numbered.select(*(F.col(f"c{names.index(name)}").alias(alias) for alias, name in columns.items()))
+    rows, found = numbered(df, *columns.values())
+    return rows.select(*(F.col(name).alias(alias) for alias, name in zip(columns, found, strict=True)))
+
+
+def numbered(df: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with its columns renamed to ``c0``, ``c1`` ..., and what ``names`` are called now.
+
+    Work on this frame cannot meet a column of its own name; ``toDF(*df.columns)`` names
+    the columns as before.
+    """
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns)))), [f"c{df.columns.index(n)}" for n in names]
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is not in the one column of ``ids``; null ids stay."""
+    rows, (name,) = numbered(docs, id_col)
+    return rows.join(materialize(ids.toDF(name).distinct(), "left_out"), name, "left_anti").select(
+        *rows.columns).toDF(*docs.columns)
 
 
 def running_sum(df: DataFrame, group: str, order: Sequence[str], value: str, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from stockroom.llm.labelled import id_remainder, labelled_sample
 
 SAMPLE_ROWS = 8_000
 VOTERS = 400
-SIGNIFICANCE = 24.0  # of a voter's G statistic: about one in a million by chance
+SIGNIFICANCE = 15.0  # of a voter's G statistic: about one in ten thousand by chance
 TOXIC_SCORE = 0.7
 HELD_OUT = 1  # of three parts
 # Common insults, and phrases of abuse.
@@ -33,36 +34,46 @@ LEXICON = ("arsehole", "asshole", "bastard", "bitch", "cretin", "cunt", "dickhea
            "twat", "vermin", "wanker", "whore", "worthless")
 PHRASES = ("drop dead", "go to hell", "i hate you", "kill yourself", "piece of shit", "shut up")
 STEMS = (4, 5, 6)
+LEVELS = (1, 2, 4)
 
 
 def text_words(text: str) -> Counter:
     return Counter(re.findall(r"\w+", text.lower()))
 
 
+def levels(name: str, count: int) -> list[str]:
+    """The voters that fire when ``name`` is found ``count`` times: ``idiot``, ``idiot:2`` ..."""
+    return [name if least == 1 else f"{name}:{least}" for least in LEVELS if count >= least]
+
+
 @dataclass
 class Voters:
-    """Voters by what they look for: words, beginnings of words (``idio*``) and phrases."""
+    """Voters by what they look for: words, beginnings of words (``idio*``) and phrases,
+    each with the number of times it must occur (``idio*:4``) if that is not once."""
 
     names: Sequence[str]
     number: dict[str, int] = field(init=False)
+    sought: set[str] = field(init=False)
     phrases: list[str] = field(init=False)
     heads: set[str] = field(init=False)
 
     def __post_init__(self):
         self.number = {name: i for i, name in enumerate(self.names)}
-        self.phrases = [name for name in self.names if " " in name]
-        self.heads = {name[:3] for name in self.names}
+        self.sought = {name.split(":")[0] for name in self.names}
+        self.phrases = sorted(name for name in self.sought if " " in name)
+        self.heads = {name[:3] for name in self.sought}
 
-    def hits(self, text: str) -> dict[int, int]:
-        """How often each voter finds something in ``text``."""
-        found: dict[int, int] = {}
+    def votes(self, text: str) -> list[int]:
+        """The voters that call ``text`` toxic."""
+        found: Counter = Counter()
         for word, count in text_words(text).items():
             if word[:3] in self.heads:
-                for name in (word, *(word[:n] + "*" for n in STEMS)):
-                    if name in self.number:
-                        found[self.number[name]] = found.get(self.number[name], 0) + count
+                for name in (word, *(word[:n] + "*" for n in STEMS if len(word) >= n)):
+                    if name in self.sought:
+                        found[name] += count
         lower = text.lower() if self.phrases else ""
-        return found | {self.number[p]: n for p in self.phrases if (n := lower.count(p))}
+        found.update({phrase: lower.count(phrase) for phrase in self.phrases})
+        return sorted(self.number[v] for name, count in found.items() for v in levels(name, count) if v in self.number)
 
 
 def suggest_voters(sample: DataFrame, most: int = VOTERS) -> list[str]:
@@ -71,9 +82,12 @@ def suggest_voters(sample: DataFrame, most: int = VOTERS) -> list[str]:
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-                words = text_words(text)
-                found = {w for w in words if len(w) > 2} | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n}
-                yield pa.RecordBatch.from_pydict({"name": pa.array(sorted(found), pa.string()),
+                counts: Counter = Counter()
+                for word, count in text_words(text).items():
+                    if len(word) > 2:
+                        counts.update({word: count} | {word[:n] + "*": count for n in STEMS if len(word) >= n})
+                found = [voter for name, count in counts.items() for voter in levels(name, count)]
+                yield pa.RecordBatch.from_pydict({"name": pa.array(found, pa.string()),
                                                   "label": pa.array([label] * len(found), pa.int32())})
 
     totals = sample.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).first()
@@ -133,8 +147,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: str) -> float:
-        hits = self.voters.hits(text)
-        return float(sigmoid(self.weights[-1] + sum(self.weights[v] * np.log1p(n) for v, n in hits.items())))
+        return float(sigmoid(self.weights[-1] + self.weights[self.voters.votes(text)].sum()))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None, rows: int = SAMPLE_ROWS,
@@ -150,42 +163,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None,
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = [voters.hits(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array([list(h) for h in hits], pa.list_(pa.int32())),
-                 pa.array([list(h.values()) for h in hits], pa.list_(pa.int32()))], names=["label", "voter", "hits"])
+                [batch.column("label"), pa.array([voters.votes(text) for text in batch.column("text").to_pylist()],
+                                                 pa.list_(pa.int32()))], names=["label", "voters"])
 
-    found = sample.mapInArrow(votes, "label int, voter array<int>, hits array<int>").collect()
-    counts = np.zeros((len(found), len(voters.names)))
-    for row, (_, voter, hits) in zip(counts, found, strict=True):
-        row[voter] = hits
+    found = sample.mapInArrow(votes, "label int, voters array<int>").collect()
+    votes_seen = np.zeros((len(found), len(voters.names)))
+    for row, seen in zip(votes_seen, found, strict=True):
+        row[seen.voters] = 1
     labels_seen = np.array([row.label for row in found])
     if len(set(labels_seen)) < 2:
         return ToxicityModel(voters, np.append(np.full(len(voters.names), 6.0), -3.0))
-    return ToxicityModel(voters, fit_linear(np.log1p(counts), posterior_labels((counts > 0) * 1.0, labels_seen)))
+    return ToxicityModel(voters, fit_linear(votes_seen, posterior_labels(votes_seen, labels_seen)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``score`` (0 to 1, higher: likelier toxic) of every row, from its whole text.
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """The score of ``text``, 0 to 1, higher: likelier toxic.
 
-    Null and empty texts get the score of a text without any hit.  Other columns are ignored.
+    Whole texts are scored; null and empty ones get the score of a text without any hit.
     """
-    docs = pick(docs, id=id_col, text=text_col)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(text.as_py() or "") for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())],
-                                             names=["id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: model.score(text or "")).astype(float)
 
-    return docs.mapInArrow(score, f"id {docs.schema['id'].dataType.simpleString()}, score double"
-                           ).withColumnRenamed("id", id_col)
+    return score(text)
 
 
 def run_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document; a third of the labels is held out."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     model = fit_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"), id_remainder(3) != HELD_OUT)
-    return score_toxicity(docs, model).withColumn("id", F.col("doc_id")).select(
-        "doc_id", (id_remainder(3) == HELD_OUT).alias("held_out"), "score",
-        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+    return pick(docs, id="doc_id", text="text").select(
+        F.col("id").alias("doc_id"), (id_remainder(3) == HELD_OUT).alias("held_out"),
+        toxicity_of(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
