@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.dates import feed_date, last_week, pos_date, timestamp_ntz_lit, week_start
 from stockroom.operators.stores import shop_code_map
 from stockroom.plans.sales import invoices
-from stockroom.session import scratch_dir
+from stockroom.session import materialize, scratch_dir
 from stockroom.sources.delimited import write_delimited
 from stockroom.sources.tables import Tables
 
@@ -75,7 +74,7 @@ def footfall_hourly_profile(footfall: DataFrame, stores: DataFrame) -> DataFrame
     Days counts the dates of that weekday between the table's first and last
     reading date; the calendar is generated from a one-row aggregate.
     """
-    readings = _readings(footfall, None)
+    readings = _readings(footfall, None).filter(F.col("InCount").isNotNull())
     per = (readings.groupBy("Code", F.dayofweek("TrafficDate").alias("__dow"),
                             F.hour("TrafficDate").alias("Hour"))
            .agg(F.sum("InCount").alias("Visitors"), F.count(F.lit(1)).alias("Readings")))
@@ -169,10 +168,10 @@ def run_weekly_footfall_feed(spark: SparkSession, tables: str, as_of="2024-03-13
                              out: str | None = None) -> DataFrame:
     """Build the feed, export it as tab-separated text with a header, return it.
 
-    The feed is kept (memory, spilling to disk) while it is exported, so the
-    returned frame is not computed a second time."""
+    The feed is written as a table first, and that table is exported and returned, so
+    it is computed once and every run reads the tables as they are then."""
     t = Tables(spark, tables)
-    feed = weekly_footfall_feed(t.footfall, t.stores, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    feed = materialize(weekly_footfall_feed(t.footfall, t.stores, as_of), "feed_rows")
     write_delimited(feed, out or scratch_dir(spark, "weekly_footfall_feed"), "\t", True)
     return feed
 

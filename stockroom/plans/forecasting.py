@@ -196,6 +196,8 @@ def store_clusters_by_footfall_profile(footfall: DataFrame, stores: DataFrame, k
                 break
         previous = assigned
         centres = _centres(assigned)
+    else:
+        raise RuntimeError(f"shops still change cluster after {max_iterations} iterations")
     return assigned.select("ShopNo", F.col("Cluster").cast("int").alias("Cluster"))
 
 

@@ -9,7 +9,6 @@ pushes down to the scan.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from stockroom.operators.ranking import first_per_key, top_n_per_key
 from stockroom.operators.sequences import running_share
 from stockroom.operators.stores import shop_code_map
 from stockroom.plans.catalogue import latest_barcode, latest_product_version, list_price_on_sale_day
-from stockroom.session import scratch_dir
+from stockroom.session import materialize, scratch_dir
 from stockroom.sources.delimited import write_delimited
 from stockroom.sources.tables import Tables
 
@@ -233,8 +232,9 @@ def top_styles_per_store_week(pos_lines: DataFrame, products: DataFrame, n: int
 
 def return_rate_by_style(pos_lines: DataFrame, return_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units returned against units sold per style over the whole period."""
-    styles = latest_product_version(products).select("Company", "ItemNumber",
-                                                     F.col("Specification1").alias("Style"))
+    styles = latest_product_version(products).select(
+        "Company", "ItemNumber", F.col("Specification1").alias("Style")).filter(
+        F.col("Style").isNotNull())
     sold = (_goods_units(pos_lines).select("Company", "ItemNumber", F.col("Units").alias("s"),
                                            F.lit(0).cast("decimal(12,2)").alias("r")))
     returned = (return_lines.filter((F.col("InvoiceType") == 31) & (F.col("LocalAmount") != 0))
@@ -340,9 +340,9 @@ def run_weekly_sales_feed(spark: SparkSession, tables: str, as_of="2024-03-13",
                           out: str | None = None) -> DataFrame:
     """Build the feed, export it as tab-separated text with a header, return it.
 
-    The feed is kept (memory, spilling to disk) while it is exported, so the
-    returned frame is not computed a second time."""
-    feed = weekly_sales_feed(Tables(spark, tables), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    The feed is written as a table first, and that table is exported and returned, so
+    it is computed once and every run reads the tables as they are then."""
+    feed = materialize(weekly_sales_feed(Tables(spark, tables), as_of), "feed_rows")
     write_delimited(feed, out or scratch_dir(spark, "weekly_sales_feed"), "\t", True)
     return feed
 

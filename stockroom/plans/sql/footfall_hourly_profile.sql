@@ -9,7 +9,7 @@ days AS (
   FROM span, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) g(d) GROUP BY 1),
 v AS (
   SELECT m.ShopNo, isodow(r.TrafficDate) AS wd, hour(r.TrafficDate) AS h, sum(r.InCount) AS visitors
-  FROM r JOIN m USING (code) GROUP BY 1, 2, 3)
+  FROM r JOIN m USING (code) WHERE r.InCount IS NOT NULL GROUP BY 1, 2, 3)
 SELECT v.ShopNo, CAST(v.wd AS INTEGER) AS Weekday, CAST(v.h AS INTEGER) AS Hour, CAST(v.visitors AS BIGINT) AS Visitors,
        CAST(days.n AS BIGINT) AS Days, CAST(v.visitors AS DOUBLE) / days.n AS AvgVisitors
 FROM v JOIN days USING (wd)

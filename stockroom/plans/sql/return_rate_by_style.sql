@@ -12,4 +12,5 @@ u AS (SELECT Company, ItemNumber, coalesce(InvoiceQuantity, 0) AS s, 0 AS r FROM
 SELECT l.Specification1 AS Style, CAST(sum(u.s) AS DECIMAL(28,2)) AS Sold, CAST(sum(u.r) AS DECIMAL(28,2)) AS Returned,
        CASE WHEN sum(u.s) <> 0 THEN CAST(sum(u.r) AS DOUBLE) / CAST(sum(u.s) AS DOUBLE) END AS ReturnRate
 FROM u JOIN lpv l USING (Company, ItemNumber)
+WHERE l.Specification1 IS NOT NULL
 GROUP BY 1 HAVING sum(u.s) <> 0 OR sum(u.r) <> 0

@@ -23,5 +23,5 @@ SELECT st.Style, CAST(date_trunc('month', t.PostingDate) AS DATE) AS Month,
             THEN CAST(coalesce(sum(CASE WHEN Movement = '251' THEN Quantity WHEN Movement = '252' THEN -Quantity END), 0)
                       AS DOUBLE) / CAST(sum(CASE WHEN Movement = '101' THEN Quantity END) AS DOUBLE) END AS SellThrough
 FROM t JOIN st USING (ItemNumber)
-WHERE t.PostingDate IS NOT NULL AND Movement IN ('101', '251', '252')
+WHERE t.PostingDate IS NOT NULL AND Movement IN ('101', '251', '252') AND st.Style IS NOT NULL
 GROUP BY 1, 2

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from stockroom.operators.pricing import winner_tables
 from stockroom.operators.stores import shop_by_equal_code
 from stockroom.plans.balances import KEY, parse_balances, roll_forward_balances, _period_start
 from stockroom.plans.catalogue import latest_barcode, latest_product_version
-from stockroom.session import scratch_dir
+from stockroom.session import materialize, scratch_dir
 from stockroom.sources.delimited import write_delimited
 from stockroom.sources.tables import Tables
 
@@ -260,7 +259,7 @@ def balance_movement_reconciliation(balances: DataFrame, lines: DataFrame, heade
 def sell_through_by_style_month(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """Units sold through the tills against units received, per style and month."""
     styles = (latest_product_version(products).groupBy("ItemNumber")
-              .agg(F.min("Specification1").alias("Style")))
+              .agg(F.min("Specification1").alias("Style")).filter(F.col("Style").isNotNull()))
     typed = (distinct_typed(lines, headers).filter(F.col("Movement").isin(RECEIPT, SALE, SALE_RETURN))
              .join(styles, "ItemNumber"))
     q, mv = F.col("Quantity"), F.col("Movement")
@@ -288,9 +287,9 @@ def run_stock_on_hand_feed(spark: SparkSession, tables: str, as_of="2024-03-13",
                            out: str | None = None) -> DataFrame:
     """Build the feed, export it as tab-separated text with a header, return it.
 
-    The feed is kept (memory, spilling to disk) while it is exported, so the
-    returned frame is not computed a second time."""
-    feed = stock_on_hand_feed(Tables(spark, tables), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    The feed is written as a table first, and that table is exported and returned, so
+    it is computed once and every run reads the tables as they are then."""
+    feed = materialize(stock_on_hand_feed(Tables(spark, tables), as_of), "feed_rows")
     write_delimited(feed, out or scratch_dir(spark, "stock_on_hand_feed"), "\t", True)
     return feed
 

@@ -1,67 +1,78 @@
-"""Net unit prices against an exact rational brute force over the whole small tables."""
+"""Net unit prices against exact fractions, and feeds that follow their tables."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import datetime as dt
+import random
 from decimal import Decimal
 from fractions import Fraction
 
-from stockroom.plans.sales import net_unit_prices
-from stockroom.sources.tables import Tables
-
-
-def _round_half_away(x: Fraction) -> int:
-    """Round half away from zero, exactly: the fraction part decides, not a float."""
-    whole, rest = divmod(abs(x.numerator), x.denominator)
-    up = 2 * rest >= x.denominator
-    return (whole + up) * (1 if x >= 0 else -1)
-
-
-def brute_force(rows, kind):
-    docs = defaultdict(lambda: [Fraction(0), Fraction(0)])
-    for r in rows:
-        key = (r["Company"], r["Warehouse"].strip(), r["CreateDate"], r["Doc"])
-        if r["InvoiceType"] == 31:
-            docs[key][0] += Fraction(r["LocalAmount"])
-        else:
-            docs[key][1] += Fraction(r["LocalAmount"])
-    out = {}
-    acc = defaultdict(lambda: [Fraction(0), Fraction(0), False])
-    for r in rows:
-        if r["InvoiceType"] != 31:
-            continue
-        key = (r["Company"], r["Warehouse"].strip(), r["CreateDate"], r["Doc"])
-        t, d = docs[key]
-        a, q = Fraction(r["LocalAmount"]), r["Qty"]
-        slot = acc[key + (r["Item"],)]
-        if q is not None:
-            slot[0] += Fraction(q)
-            slot[2] = True
-            if q != 0 and t != 0:
-                slot[1] += (a - a * d / t) / Fraction(q) / Fraction(11, 10)
-    for k, (qty, price, has_q) in acc.items():
-        out[(kind,) + k] = (Decimal(qty.numerator) / qty.denominator if has_q else None, _round_half_away(price))
-    return out
-
-
-def test_net_unit_prices_exact(spark, tables_small):
-    t = Tables(spark, tables_small)
-    got = {}
-    for r in net_unit_prices(t.pos_lines, t.return_lines).collect():
-        key = (r["Kind"], r["Company"], r["Warehouse"], r["CreateDate"], r["DocNumber"], r["ItemNumber"])
-        got[key] = (r["Qty"], int(r["UnitNetPrice"]))
-    pos = [dict(Company=r["Company"], Warehouse=r["Warehouse"], CreateDate=r["CreateDate"], Doc=r["InvoiceNumber"],
-                Item=r["ItemNumber"], Qty=r["InvoiceQuantity"], InvoiceType=r["InvoiceType"],
-                LocalAmount=r["LocalAmount"])
-           for r in t.pos_lines.toPandas().to_dict("records")
-           if r["InvoiceType"] in (31, 35) and r["LocalAmount"] != 0 and not r["LotNumber"]]
-    ret = [dict(Company=r["Company"], Warehouse=r["Warehouse"], CreateDate=r["CreateDate"], Doc=r["SalesReturnNumber"],
-                Item=r["ReturnItemNumber"], Qty=r["ReturnQuantity"], InvoiceType=r["InvoiceType"],
-                LocalAmount=r["LocalAmount"])
-           for r in t.return_lines.toPandas().to_dict("records")
-           if r["InvoiceType"] in (31, 35) and r["LocalAmount"] != 0]
-    want = {**brute_force(pos, "sale"), **brute_force(ret, "return")}
-    assert set(got) == set(want)
-    bad = [(k, got[k], want[k]) for k in want
-           if got[k][1] != want[k][1] or (want[k][0] is not None and Decimal(got[k][0]) != want[k][0])]
-    assert not bad, bad[:5]
+from pyspark.sql import functions as F
+
+from stockroom.operators.discounts import allocate_discount
+from stockroom.plans.footfall import run_weekly_footfall_feed
+from stockroom.sources.delimited import write_delimited
+
+LINES = ("Company int, Warehouse string, CreateDate int, DocNumber bigint, ItemNumber string, "
+         "Quantity decimal(12,2), InvoiceType int, Amount decimal(18,2)")
+
+
+def _prices(spark, lines):
+    rows = [(1, "100", 20240301, doc, item, q if q is None else Decimal(q), kind, Decimal(a))
+            for doc, item, q, kind, a in lines]
+    return {(r.DocNumber, r.ItemNumber): int(r.UnitNetPrice)
+            for r in allocate_discount(spark.createDataFrame(rows, LINES)).collect()}
+
+
+def _half_away(x: Fraction) -> int:
+    size = int(abs(x) + Fraction(1, 2))
+    return -size if x < 0 else size
+
+
+def test_halves_and_large_discounts(spark):
+    found = _prices(spark, [
+        (1, "A", "4", 31, 300), (1, "B", "1", 31, 600), (1, "DISC", "1", 35, 735),  # A: exactly 12.5
+        (2, "A", "1", 31, 100), (2, "DISC", "1", 35, 150_000),
+        (3, "A", "1", 31, 100), (3, "A", "1", 31, -100),  # goods worth nothing
+        (4, "A", None, 31, 100), (4, "B", "0", 31, 100)])
+    assert found == {(1, "A"): 13, (1, "B"): 100, (2, "A"): -136273, (3, "A"): 0, (4, "A"): 0, (4, "B"): 0}
+
+
+def test_random_invoices(spark):
+    rng = random.Random(3)
+    lines = []
+    for doc in range(300):
+        for _ in range(rng.randint(1, 6)):
+            lines.append((doc, rng.choice("ABC"), str(rng.choice([1, 2, 3, 4, "2.5"])), 31, rng.randint(1, 9999) * 11))
+        lines += [(doc, "DISC", "1", 35, rng.randint(1, 50_000))] * rng.randint(0, 2)
+    expected = {}
+    for doc in range(300):
+        own = [line for line in lines if line[0] == doc]
+        goods = sum(line[4] for line in own if line[3] == 31)
+        off = sum(line[4] for line in own if line[3] == 35)
+        for item in {line[1] for line in own if line[3] == 31}:
+            net = sum(Fraction(line[4]) / Fraction(line[2]) for line in own if line[1] == item and line[3] == 31)
+            expected[doc, item] = _half_away(net * Fraction(goods - off, goods) / Fraction("1.1"))
+    assert _prices(spark, lines) == expected
+
+
+def test_feed_follows_its_tables(spark, tmp_path):
+    reading = [("100", dt.datetime(2024, 3, 5, 12), 7)]
+    spark.createDataFrame([("100", "100", True)], "StoreCode string, ShopNo string, Active boolean").write.parquet(
+        f"{tmp_path}/stores.parquet")
+    for copies in (1, 2):
+        (spark.createDataFrame(reading * copies, "ShopNo string, TrafficDate timestamp_ntz, InCount int")
+         .write.mode("overwrite").parquet(f"{tmp_path}/footfall.parquet"))
+        out = f"{tmp_path}/export{copies}"
+        feed = run_weekly_footfall_feed(spark, str(tmp_path), out=out)
+        assert feed.agg(F.sum("Incoming")).first()[0] == 7 * copies
+        assert any(row.value.endswith(f"\t{7 * copies}") for row in spark.read.text(out).collect())
+
+
+def test_every_file_starts_with_the_header(spark, tmp_path):
+    for rows in (0, 5):
+        out = tmp_path / f"rows{rows}"
+        write_delimited(spark.range(rows).selectExpr("id", "id * 2 AS twice").repartition(3), str(out))
+        files = [part.read_text().splitlines() for part in out.glob("part-*")]
+        assert files and all(lines[0] == "id\ttwice" for lines in files)
+        assert sum(len(lines) - 1 for lines in files) == rows
