@@ -26,32 +26,23 @@ def _goods(pos_lines: DataFrame) -> DataFrame:
     return pos_lines.filter((F.col("InvoiceType") == 31) & (F.col("LocalAmount") != 0))
 
 
-def approx_distinct_count(df: DataFrame, groups, value: str, rsd: float = 0.01,
-                          exact_below: int = 10_000) -> DataFrame:
-    """Distinct ``value`` count per group: a HyperLogLog++ estimate, replaced by the
-    exact count where the estimate is below ``exact_below``.
-
-    Small groups are where a sketch's relative error is largest (register
-    collisions in its linear-counting range) and where an exact count is
-    cheapest, since their distinct (group, value) pairs are few.  Large groups
-    keep the estimate, whose standard error is about ``rsd``.
+def approx_distinct_count(df: DataFrame, groups, value: str, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct ``value`` count per group, from one sketch a group.
+
+    The sketch counts small groups almost exactly; with 2 ** 14 buckets its standard
+    error on large ones stays below 1 per cent.
     """
-    keys = list(groups)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"))
-    names = [c for c in est.columns if c != "__est"]
-    small = est.filter(F.col("__est") < exact_below).select(*names)
-    exact = (df.select(*keys, value).toDF(*names, value).join(small, names, "left_semi")
-             .groupBy(*names).agg(F.countDistinct(value).alias("__exact")))
-    return (est.join(exact, names, "left")
-            .select(*names, F.coalesce("__exact", "__est").cast("bigint").alias("DistinctCount")))
+    return df.groupBy(*groups).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_buckets)), F.lit(0)).cast("bigint")
+        .alias("DistinctCount"))
 
 
-def approx_distinct_items_by_store_week(pos_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_items_by_store_week(pos_lines: DataFrame) -> DataFrame:
     """Estimated distinct items sold per store and week (see ``approx_distinct_count``)."""
     goods = (_goods(pos_lines).filter(F.col("ItemNumber").isNotNull())
              .select(F.trim("Warehouse").alias("Warehouse"), week_start(pos_date("CreateDate")).alias("Week"),
                      "ItemNumber"))
-    return (approx_distinct_count(goods, ["Warehouse", "Week"], "ItemNumber", rsd)
+    return (approx_distinct_count(goods, ["Warehouse", "Week"], "ItemNumber")
             .withColumnRenamed("DistinctCount", "DistinctItems"))
 
 
