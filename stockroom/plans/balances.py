@@ -153,6 +153,23 @@ def rebuild_balances(balances: DataFrame, batch: DataFrame, headers: DataFrame,
                          F.col("__inserted").alias("New"))
 
 
+def balance_period_gaps(balances: DataFrame, lines: DataFrame, headers: DataFrame, as_of="2024-03-13") -> DataFrame:
+    """Balance rows whose period lags the month closed before ``as_of``.
+
+    ``MonthsBehind`` counts calendar months, ``PendingLines`` the distinct movement
+    lines that the next roll-forward adds; 0 means that nothing has moved since.
+    """
+    end = prior_month_end(as_of)
+    behind = F.lit(end.year * 12 + end.month) - (F.col("LFGJA") * 12 + F.col("LFMON"))
+    late = (parse_balances(balances).select(*KEY, *PERIOD, behind.alias("MonthsBehind"))
+            .filter(F.col("LFMON").between(1, 12) & (F.col("MonthsBehind") >= 1)))
+    monthly = monthly_movements(distinct_typed(lines, headers), end)
+    pending = (late.select(*KEY, *PERIOD).distinct().join(monthly, KEY).filter(F.col("Month") >= _period_start())
+               .groupBy(*KEY, *PERIOD).agg(F.sum("n").alias("PendingLines")))
+    return (late.join(pending, [*KEY, *PERIOD], "left")
+            .select(*KEY, *PERIOD, "MonthsBehind", F.coalesce("PendingLines", F.lit(0)).cast("long").alias("PendingLines")))
+
+
 def publish(df: DataFrame, spark: SparkSession, name: str, out: str | None) -> DataFrame:
     """Write ``df`` as a new table version and return that version, read back."""
     path = write_version(df, out or scratch_dir(spark, name))
@@ -172,3 +189,8 @@ def run_roll_forward_balances(spark: SparkSession, tables: str, as_of="2024-03-1
 def run_monthly_closing_balances(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return monthly_closing_balances(t.balances, t.movement_lines, t.movement_headers)
+
+
+def run_balance_period_gaps(spark: SparkSession, tables: str, as_of="2024-03-13") -> DataFrame:
+    t = Tables(spark, tables)
+    return balance_period_gaps(t.balances, t.movement_lines, t.movement_headers, as_of)

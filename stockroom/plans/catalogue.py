@@ -182,6 +182,11 @@ def run_price_with_store_fallback(spark: SparkSession, tables: str, cutoff="2024
     return price_with_store_fallback(Tables(spark, tables).price_list, cutoff)
 
 
+def run_price_with_store_fallback_all(spark: SparkSession, tables: str, cutoff="2024-03-13") -> DataFrame:
+    """Prices with every fallback kept, to reconcile feeds that were produced that way."""
+    return price_with_store_fallback(Tables(spark, tables).price_list, cutoff, "all")
+
+
 def run_store_code_matches(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return store_code_matches(t.stores, t.pos_lines, t.return_lines, t.price_list, t.footfall)

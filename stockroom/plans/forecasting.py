@@ -2,12 +2,11 @@
 
 Forecasts choose between a handful of simple predictors (recent mean,
 recent median, longer mean and median, a recency-weighted mean and a
-mean/median blend) by back-testing every predictor on the weeks just before
-the forecast date, using only data from before that date; the predictor with
-the smallest summed absolute error wins for all series.  Each series' history
-is a short fixed-length array (weeks or same-weekday days), so the work is one
-grouped pass plus array arithmetic, and the choice is a one-row aggregate
-broadcast back to the series - no driver loop.
+mean/median blend) by back-testing every predictor on all weeks before the
+forecast date; the predictor with the smallest summed absolute error wins for
+all series.  Each series' history is an array with one value a week, so the
+work is one grouped pass plus array arithmetic, and the choice is a one-row
+aggregate broadcast back to the series - no driver loop.
 
 Clustering runs Lloyd iterations on the shops' 24-hour visitor profiles with
 the four centres broadcast (at most four rows) and stops at a fixed point,
@@ -16,8 +15,6 @@ where every shop is nearest to its own cluster's mean.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,93 +48,87 @@ def _weighted(a: Column) -> Column:
     return num / (n * (n + 1) / 2.0)
 
 
+PREDICTORS = 6
+
+
 def _predictors(recent: Column, longer: Column) -> list[Column]:
     return [_mean(recent), _median(recent), _mean(longer), _median(longer), _weighted(recent),
             (_mean(recent) + _median(recent)) / 2.0]
 
 
-def _choose(series: DataFrame, backtests: list[tuple[Column, Column, Column]], target: tuple[Column, Column]
-            ) -> DataFrame:
-    """Pick the predictor with the least back-test error; add ``Forecast`` (>= 0)."""
-    errors = []
-    for recent, longer, actual in backtests:
-        errors.append(F.array(*[F.abs(p - actual) for p in _predictors(recent, longer)]))
-    per_row = F.zip_with(errors[0], errors[1], lambda x, y: x + y) if len(errors) > 1 else errors[0]
-    for e in errors[2:]:
-        per_row = F.zip_with(per_row, e, lambda x, y: x + y)
-    n = len(_predictors(target[0], target[1]))
-    totals = series.select(per_row.alias("__e")).agg(
-        *[F.sum(F.col("__e")[i]).alias(f"e{i}") for i in range(n)])
-    best = totals.select(F.array_min(F.array(*[F.struct(F.col(f"e{i}").alias("e"), F.lit(i).alias("i"))
-                                              for i in range(n)]))["i"].alias("__best"))
-    preds = F.array(*_predictors(*target))
+def _choose(series: DataFrame) -> DataFrame:
+    """Add ``Forecast`` (>= 0), the next value of each series ``__a`` (oldest first, 8 values at least).
+
+    Every value with 8 before it is a back-test; the predictor with the least
+    error over all of them serves all series.
+    """
+    def predicted(past: Column) -> Column:
+        return F.array(*_predictors(F.slice("__a", past - 3, 4), F.slice("__a", past - 7, 8)))
+
+    length = F.size("__a")
+    tested = F.filter(F.sequence(F.lit(1), length), lambda past: (past >= 8) & (past < length))
+    errors = F.aggregate(tested, F.array_repeat(F.lit(0.0), PREDICTORS), lambda total, past: F.zip_with(
+        total, predicted(past), lambda so_far, value: so_far + F.abs(value - F.element_at("__a", past + 1))))
+    best = (series.select(errors.alias("e")).agg(*[F.sum(F.col("e")[i]).alias(f"e{i}") for i in range(PREDICTORS)])
+            .select(F.array_min(F.array(*[F.struct(F.col(f"e{i}").alias("e"), F.lit(i).alias("i"))
+                                          for i in range(PREDICTORS)]))["i"].alias("__best")))
     return (series.crossJoin(F.broadcast(best))
-            .withColumn("Forecast", F.greatest(F.lit(0.0), F.element_at(preds, F.col("__best") + 1)))
+            .withColumn("Forecast", F.greatest(F.lit(0.0), F.element_at(predicted(length), F.col("__best") + 1)))
             .drop("__best"))
 
 
-def weekly_demand_forecast(pos_lines: DataFrame, as_of="2024-03-04", min_weeks: int = 4,
-                           history: int = 20, backtest: int = 8) -> DataFrame:
+def _history(values: str) -> Column:
+    """The map ``values`` (periods back from 1 on, amount) as an array, oldest first; gaps are zero."""
+    oldest = F.greatest(F.array_max(F.map_keys(values)), F.lit(8))
+    return F.transform(F.sequence(oldest, F.lit(1), F.lit(-1)), lambda k: F.coalesce(F.col(values)[k], F.lit(0.0)))
+
+
+def weekly_demand_forecast(pos_lines: DataFrame, as_of="2024-03-04", min_weeks: int = 4) -> DataFrame:
     """Next week's unit sales per item and store from its weekly sales history.
 
     A series is kept when it sold in at least ``min_weeks`` of the 8 weeks
-    before ``as_of``; weeks without sales count as zero.  Predictors are
-    back-tested on each of the ``backtest`` weeks before ``as_of``.
+    before ``as_of``.  It starts with its first sale; weeks without sales count
+    as zero.  Predictors are back-tested on all weeks before ``as_of``.
     """
     start = week_start(date_lit(as_of))
-    weeks = history
     units = (pos_lines.filter((F.col("InvoiceType") == 31) & (F.col("LocalAmount") != 0))
              .withColumn("Week", week_start(pos_date("CreateDate")))
-             .filter((F.col("Week") < start) & (F.col("Week") >= F.date_sub(start, 7 * weeks)))
+             .filter(F.col("Week") < start)
              .groupBy("ItemNumber", F.trim("Warehouse").alias("Warehouse"), "Week")
              .agg(F.sum(F.coalesce("InvoiceQuantity", F.lit(0))).cast("double").alias("u")))
-    # position 1 is the oldest week, position `weeks` the week just before as_of
-    idx = (F.datediff("Week", F.date_sub(start, 7 * weeks)) / 7).cast("int")
+    back = (F.datediff(start, "Week") / 7).cast("int")
+    recent = F.count(F.when((back <= 8) & (F.col("u") > 0), 1))
     series = (units.groupBy("ItemNumber", "Warehouse")
-              .agg(F.map_from_entries(F.collect_list(F.struct(idx, F.col("u")))).alias("__m")))
-    arr = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda i: F.coalesce(F.col("__m")[i], F.lit(0.0)))
-    series = series.withColumn("__a", arr).drop("__m")
-    a = F.col("__a")
-    active = F.size(F.filter(F.slice(a, weeks - 7, 8), lambda x: x > 0))
-    series = series.filter(active >= min_weeks)
-    backtests = [(F.slice(a, weeks - 3 - r, 4), F.slice(a, weeks - 7 - r, 8), F.element_at(a, weeks + 1 - r))
-                 for r in range(1, backtest + 1)]
-    out = _choose(series, backtests, (F.slice(a, weeks - 3, 4), F.slice(a, weeks - 7, 8)))
-    return out.select("ItemNumber", "Warehouse", "Forecast")
-
-
-def daily_footfall_forecast(footfall: DataFrame, stores: DataFrame, as_of="2024-03-11",
-                            depth: int = 16, backtest: int = 8) -> DataFrame:
+              .agg(F.map_from_entries(F.collect_list(F.struct(back, F.col("u")))).alias("__m"), recent.alias("__recent"))
+              .filter(F.col("__recent") >= min_weeks)
+              .select("ItemNumber", "Warehouse", _history("__m").alias("__a")))
+    return _choose(series).select("ItemNumber", "Warehouse", "Forecast")
+
+
+def daily_footfall_forecast(footfall: DataFrame, stores: DataFrame, as_of="2024-03-11") -> DataFrame:
     """Each shop's daily visitors for the 7 days from ``as_of``.
 
-    A day's history is the same weekday in each of the ``depth`` previous weeks
-    (missing days count as zero); shops need readings in each of the 4 weeks
-    before.  Predictors are back-tested on the ``backtest`` weeks before.
+    A day's history is the same weekday in all previous weeks from the first
+    reading on (missing days count as zero); shops need readings in each of the
+    4 weeks before.  Predictors are back-tested on all weeks before ``as_of``.
     """
     d0 = as_date(as_of)
-    daily = (daily_visitors(footfall, stores)
-             .filter((F.col("Day") < date_lit(d0)) & (F.col("Day") >= date_lit(d0 - dt.timedelta(days=7 * depth)))))
-    back = F.datediff(date_lit(d0), "Day")  # 1 .. 7 * depth
+    daily = daily_visitors(footfall, stores).filter(F.col("Day") < date_lit(d0))
+    back = F.datediff(date_lit(d0), "Day")  # from 1 on
     covered = (daily.withColumn("__w", ((back - 1) / 7).cast("int"))
                .filter(F.col("__w") < 4).groupBy("ShopNo")
                .agg(F.countDistinct("__w").alias("__weeks")).filter(F.col("__weeks") == 4).select("ShopNo"))
-    # value for target offset j (0..6) and k weeks back (1..depth): day as_of + j - 7k
+    # value for target offset j (0..6) and k weeks back (from 1 on): day as_of + j - 7k
     keyed = daily.withColumn("__j", (F.lit(7) - back % 7) % 7).withColumn("__k", ((back + F.col("__j")) / 7).cast("int"))
     series = (keyed.join(covered, "ShopNo", "left_semi")
               .groupBy("ShopNo", "__j")
               .agg(F.map_from_entries(F.collect_list(F.struct("__k", F.coalesce("Visitors", F.lit(0)).cast("double"))))
-                   .alias("__m")))
-    # __a[0] is k = depth (oldest) ... __a[depth-1] is k = 1 (last week)
-    series = series.withColumn("__a", F.transform(F.sequence(F.lit(depth), F.lit(1), F.lit(-1)),
-                                                  lambda k: F.coalesce(F.col("__m")[k], F.lit(0.0)))).drop("__m")
+                   .alias("__m"))
+              .select("ShopNo", "__j", _history("__m").alias("__a")))
     shops = covered.crossJoin(F.broadcast(covered.sparkSession.range(7).select(F.col("id").cast("int").alias("__j"))))
     grid = (shops.join(series, ["ShopNo", "__j"], "left")
-            .withColumn("__a", F.coalesce("__a", F.array_repeat(F.lit(0.0), depth))))
-    a = F.col("__a")
-    backtests = [(F.slice(a, depth - 3 - r, 4), F.slice(a, depth - 7 - r, 8), F.element_at(a, depth + 1 - r))
-                 for r in range(1, backtest + 1)]
-    out = _choose(grid, backtests, (F.slice(a, depth - 3, 4), F.slice(a, depth - 7, 8)))
-    return out.select("ShopNo", F.date_add(date_lit(d0), F.col("__j")).alias("Day"), "Forecast")
+            .withColumn("__a", F.coalesce("__a", F.array_repeat(F.lit(0.0), 8))))
+    return _choose(grid).select("ShopNo", F.date_add(date_lit(d0), F.col("__j")).alias("Day"), "Forecast")
 
 
 def hourly_profiles(footfall: DataFrame, stores: DataFrame) -> DataFrame:
@@ -168,8 +159,7 @@ def _centres(assigned: DataFrame) -> DataFrame:
             .select("Cluster", F.array(*[F.col(f"h{h}") for h in range(24)]).alias("c")))
 
 
-def store_clusters_by_footfall_profile(footfall: DataFrame, stores: DataFrame, k: int = 4,
-                                       max_iterations: int = 100) -> DataFrame:
+def store_clusters_by_footfall_profile(footfall: DataFrame, stores: DataFrame, k: int = 4) -> DataFrame:
     """Cluster shops by the shape of their hourly visitor profile (k-means to a fixed point).
 
     Seeds are the shops at evenly spaced quantiles of the evening share.  Each
@@ -186,19 +176,16 @@ def store_clusters_by_footfall_profile(footfall: DataFrame, stores: DataFrame, k
     centres = (bucketed.groupBy("Cluster").agg(F.min(F.struct("__e", "ShopNo", "p")).alias("s"))
                .select("Cluster", F.col("s.p").alias("c")))
     previous = None
-    for _ in range(max_iterations):
+    while True:
         centres = materialize(_refill(profiles, centres, k, spark), "cluster_centres")
         assigned = materialize(_assign(profiles, centres), "cluster_assignment")
         if previous is not None:
             moved = (assigned.alias("a").join(previous.alias("b"), "ShopNo")
                      .filter(F.col("a.Cluster") != F.col("b.Cluster")).count())
             if moved == 0:
-                break
+                return assigned.select("ShopNo", F.col("Cluster").cast("int").alias("Cluster"))
         previous = assigned
         centres = _centres(assigned)
-    else:
-        raise RuntimeError(f"shops still change cluster after {max_iterations} iterations")
-    return assigned.select("ShopNo", F.col("Cluster").cast("int").alias("Cluster"))
 
 
 def _refill(profiles: DataFrame, centres: DataFrame, k: int, spark: SparkSession) -> DataFrame:

@@ -124,6 +124,27 @@ def weekly_sales_feed(t: Tables, as_of="2024-03-13", country: str = FEED_COUNTRY
     ).distinct()
 
 
+def weekly_sales_feed_unmatched(t: Tables, as_of="2024-03-13") -> DataFrame:
+    """Last week's lines that the sales feed drops, with the first lookup that lacks them.
+
+    ``Reason`` is 'product' (no catalogue entry), 'price' (no store price as of the
+    week's Sunday) or 'shop' (no shop for the store code).
+    """
+    monday, sunday = last_week(as_of)
+    lines = net_unit_prices(t.pos_lines.filter(_in_days("CreateDate", monday, sunday)),
+                            t.return_lines.filter(_in_days("CreateDate", monday, sunday)))
+    item, store = ["Company", "ItemNumber"], F.col("Store").alias("Warehouse")
+    products = latest_product_version(t.products).select(*item, F.lit(True).alias("__product"))
+    prices = effective_price(t.price_list, sunday).select(*item, store, F.lit(True).alias("__price"))
+    shops = shop_code_map(t.stores).select(F.col("Code").alias("Warehouse"), F.lit(True).alias("__shop")).distinct()
+    reason = (F.when(F.col("__product").isNull(), "product").when(F.col("__price").isNull(), "price")
+              .when(F.col("__shop").isNull(), "shop"))
+    return (lines.join(products, item, "left").join(prices, [*item, "Warehouse"], "left")
+            .join(shops, "Warehouse", "left").withColumn("Reason", reason).filter(F.col("Reason").isNotNull())
+            .select("Kind", "Company", "Warehouse", "CreateDate", "DocNumber", "ItemNumber",
+                    F.col("Qty").cast("decimal(22,2)").alias("Qty"), "UnitNetPrice", "Reason"))
+
+
 # ---- point-of-sale reports ----------------------------------------------
 
 def _invoice_lines(pos_lines: DataFrame) -> DataFrame:
@@ -347,6 +368,10 @@ def run_weekly_sales_feed(spark: SparkSession, tables: str, as_of="2024-03-13",
     return feed
 
 
+def run_weekly_sales_feed_unmatched(spark: SparkSession, tables: str, as_of="2024-03-13") -> DataFrame:
+    return weekly_sales_feed_unmatched(Tables(spark, tables), as_of)
+
+
 def run_daily_store_sales(spark: SparkSession, tables: str) -> DataFrame:
     return daily_store_sales(Tables(spark, tables).pos_lines)
 

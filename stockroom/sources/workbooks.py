@@ -21,6 +21,7 @@ import os
 import re
 import sys
 import zipfile
+from urllib.parse import quote
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -35,6 +36,7 @@ from stockroom.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHEET_ROW_LIMIT = 1_048_576  # rows per sheet, header included
+WIDEST_COLUMN = 255  # characters, by the file format
 
 _INVALID_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
@@ -105,7 +107,7 @@ def write_sheet_xml(fh, columns: list[str], rows: pd.DataFrame, chunk_rows: int
     for c in columns:
         lengths = rows[c].dropna().astype(str).str.len()
         widths.append(max(len(c), int(lengths.max()) if len(lengths) else 0))
-    cols = "".join(f'<col min="{i + 1}" max="{i + 1}" width="{min(w, 100) + 2}" customWidth="1"/>'
+    cols = "".join(f'<col min="{i + 1}" max="{i + 1}" width="{min(w + 2, WIDEST_COLUMN)}" customWidth="1"/>'
                    for i, w in enumerate(widths))
     fh.write(('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
               '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
@@ -122,8 +124,11 @@ def write_sheet_xml(fh, columns: list[str], rows: pd.DataFrame, chunk_rows: int
     fh.write(b"</sheetData></worksheet>")
 
 
-def _safe_name(value) -> str:
-    return re.sub(r"[^0-9A-Za-z_.-]", "_", str(value)) or "_"
+def file_name(group: str | None) -> str:
+    """A file name that no other group has; special characters are percent-encoded."""
+    if not group:
+        return "%null" if group is None else "%empty"
+    return quote(group, safe="").replace(".", "%2E")
 
 
 def _atomic_write(path: str, write) -> None:
@@ -146,9 +151,10 @@ def number_rows(df: DataFrame, group_col: str, capacity: int) -> DataFrame:
         Window.partitionBy(group_col).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     local = Window.partitionBy(group_col, "__pid").orderBy("__mid")
     return (tagged.withColumn("__r", F.row_number().over(local))
-            .join(offsets.select(group_col, "__pid", "__off"), [group_col, "__pid"])
+            .join(offsets.select(F.col(group_col).alias("__group_of"), F.col("__pid").alias("__pid_of"), "__off"),
+                  F.col(group_col).eqNullSafe(F.col("__group_of")) & (F.col("__pid") == F.col("__pid_of")))
             .withColumn("Sheet", (F.floor((F.col("__off") + F.col("__r") - 1) / capacity) + 1).cast("int"))
-            .drop("__pid", "__mid", "__r", "__off"))
+            .drop("__pid", "__mid", "__r", "__off", "__group_of", "__pid_of"))
 
 
 def write_workbooks(df: DataFrame, path: str, group_col: str,
@@ -167,7 +173,7 @@ def write_workbooks(df: DataFrame, path: str, group_col: str,
 
     def write_sheet(pdf: pd.DataFrame) -> pd.DataFrame:
         group, sheet = pdf[group_col].iloc[0], int(pdf["Sheet"].iloc[0])
-        folder = os.path.join(parts_dir, _safe_name(group))
+        folder = os.path.join(parts_dir, file_name(group))
         os.makedirs(folder, exist_ok=True)
         _atomic_write(os.path.join(folder, f"sheet{sheet}.xml"),
                       lambda fh: write_sheet_xml(fh, columns, pdf))
@@ -179,8 +185,8 @@ def write_workbooks(df: DataFrame, path: str, group_col: str,
     def assemble(pdf: pd.DataFrame) -> pd.DataFrame:
         group = pdf[group_col].iloc[0]
         sheets = sorted(int(s) for s in pdf["Sheet"])
-        folder = os.path.join(parts_dir, _safe_name(group))
-        target = os.path.join(path, f"{_safe_name(group)}.xlsx")
+        folder = os.path.join(parts_dir, file_name(group))
+        target = os.path.join(path, f"{file_name(group)}.xlsx")
         tmp = f"{target}.tmp-{os.getpid()}"
         with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
             z.writestr("[Content_Types].xml",

@@ -17,7 +17,7 @@ from stockroom.functions import (
 from stockroom.operators.maintenance import delete_where, replace_by_key, replace_by_range, update_from
 from stockroom.operators.pricing import effective_price, price_with_fallback
 from stockroom.operators.stores import shop_code_map
-from stockroom.plans.balances import rebuild_balances, roll_forward_balances
+from stockroom.plans.balances import balance_period_gaps, rebuild_balances, roll_forward_balances
 from stockroom.plans.footfall import weekly_footfall_feed
 from stockroom.plans.sales import net_unit_prices
 from stockroom.plans.stock import stock_on_hand_feed
@@ -143,6 +143,35 @@ def test_price_fallback(spark):
     assert every.filter(F.col("Store") == "1001").count() == 1
 
 
+def test_every_fallback_price_is_kept(spark):
+    winners = [("A", "C", "100"), ("B", "C", "100"), ("D", "N", "120"), ("E", None, "70")]
+    prices = spark.createDataFrame([(110, "X", store, campaign, 20240101, 20231201, 1, Decimal(price))
+                                    for store, campaign, price in winners], PRICE_SCHEMA)
+    requests = spark.createDataFrame([(110, "X", store) for store in ("A", "E", "Z", "Z")],
+                                     "Company int, ItemNumber string, Store string")
+    got = price_with_fallback(requests, prices, "2024-03-13", fallback="all").collect()
+    assert sorted((r["Store"], r["SalesCampaign"] or "", int(r["SalesPrice"]), r["FromStore"]) for r in got) == [
+        ("A", "C", 100, True), ("E", "", 70, True), ("E", "C", 70, True), ("E", "N", 70, True),
+        ("Z", "", 70, False), ("Z", "C", 100, False), ("Z", "N", 120, False)]
+
+
+def test_balances_behind_the_closed_month(spark):
+    lines = spark.createDataFrame([
+        line(MBLNR="1", MJAHR="2024", ZEILE=zeile, BWART="101", MATNR="7", WERKS="1001", SHKZG="S", MENGE="1.000", DMBTR="5")
+        for zeile in ("0001", "0001", "0002")], strings(MOVEMENT_LINE_COLUMNS))
+    headers = spark.createDataFrame([tuple({"MBLNR": "1", "MJAHR": "2024", "BUDAT": "10.02.2024", "BLDAT": "10.02.2024",
+                                            "CPUDT": "10.02.2024", "CPUTM": "10:00:00"}.get(c)
+                                           for c in MOVEMENT_HEADER_COLUMNS)], strings(MOVEMENT_HEADER_COLUMNS))
+    balances = spark.createDataFrame([
+        tuple({"MATNR": item, "BWKEY": "1001 ", "LFGJA": "2023" if month == "12" else "2024", "LFMON": month,
+               "LBKUM": "1", "SALK3": "1"}.get(c) for c in VALUATION_COLUMNS)
+        for item, month in (("007", "12"), ("7", "1"), ("7", "02"), ("8", "01"), ("8", "01"), ("9", "13"))],
+        strings(VALUATION_COLUMNS))
+    got = balance_period_gaps(balances, lines, headers, "2024-03-13").collect()
+    assert sorted(map(tuple, got)) == [("7", "1001", 2023, 12, 2, 2), ("7", "1001", 2024, 1, 1, 2),
+                                       ("8", "1001", 2024, 1, 1, 0), ("8", "1001", 2024, 1, 1, 0)]
+
+
 def test_store_containment(spark):
     stores = spark.createDataFrame([
         ("102", "S102", True), ("1021", "S1021", True), ("1021,1029", "SX", True), ("1029", "SY", True),

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockroom.plans.sales import weekly_sales_feed
+from stockroom.plans.sales import net_unit_prices, weekly_sales_feed, weekly_sales_feed_unmatched
 from stockroom.sources.tables import Tables
 
 from .compare import _norm, duck
@@ -111,3 +112,17 @@ def test_weekly_sales_feed(spark, request, which):
         by_key.setdefault(rest(row), []).append(int(row[net]))
     for row in got_rows:
         assert any(abs(int(row[net]) - w) <= 1 for w in by_key[rest(row)])
+
+
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_every_line_is_in_the_feed_or_unmatched(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
+    dropped = weekly_sales_feed_unmatched(t)
+    key = ["Kind", "Company", "Warehouse", "CreateDate", "DocNumber", "ItemNumber"]
+    week = F.col("CreateDate").between(20240304, 20240310)
+    lines = net_unit_prices(t.pos_lines.filter(week), t.return_lines.filter(week)).select(*key).collect()
+    without = Counter(tuple(r)[:6] for r in dropped.collect())
+    assert set(without.values()) <= {1}
+    fed = {r["TranNo"] for r in weekly_sales_feed(t).collect()}
+    kept = {r["DocNumber"] for r in lines if tuple(r) not in without}
+    assert without.keys() <= {tuple(r) for r in lines} and kept == fed

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from stockroom.plans.exports import export_delimited_text, export_named_files, parameter_sweep_export
 from stockroom.sources.database import DERBY_DRIVER, copy_query, read_source
-from stockroom.sources.delimited import write_delimited
+from stockroom.sources.delimited import write_delimited, write_named
 from stockroom.sources.extracts import read_extracts
-from stockroom.sources.workbooks import read_workbook_sheets, write_workbooks
+from stockroom.sources.workbooks import file_name, read_workbook_sheets, write_workbooks
 
 POS_SCHEMA = ("Company int, ItemNumber string, Warehouse string, CreateDate int, InvoiceNumber bigint, "
               "InvoiceQuantity decimal(12,2), InvoiceType int, LocalAmount decimal(18,2), LotNumber string")
@@ -86,31 +86,53 @@ def test_named_files_one_output_per_name(spark, workdir):
     assert counts == {"sales_1001": 2, "sales_1002": 1, "sales_": 1}
     for folder in os.listdir(path):
         if folder.startswith("FileName="):
-            files = [os.path.join(path, folder, sub, f) for sub in os.listdir(os.path.join(path, folder))
-                     for f in os.listdir(os.path.join(path, folder, sub)) if f.startswith("part-")]
+            files = [os.path.join(path, folder, f) for f in os.listdir(os.path.join(path, folder)) if f.startswith("part-")]
             assert len(files) == 1
             with open(files[0], encoding="utf-8") as fh:
                 first = fh.readline().rstrip("\n")
             assert first == "\t".join(pos.columns) and "FileName" not in first
 
 
-def test_named_files_split_a_large_name(spark, workdir):
-    from stockroom.sources.delimited import write_named
-    rows = [("big", i) for i in range(25)] + [("small", 1)]
+def test_named_files_keep_names_as_text_and_list_empty_outputs(spark, workdir):
+    rows = [("0102", i) for i in range(25)] + [("102", 1), ("", 7), (None, 8)]
     df = spark.createDataFrame(rows, "name string, n int").repartition(3)
-    path = os.path.join(workdir, "split")
-    write_named(df, path, "name", ",", True, rows_per_file=10)
+    path = os.path.join(workdir, "names")
+    write_named(df, path, "name", names=spark.createDataFrame([("none",), ("102",), ("none",)], "name string"))
     files = {}
-    for root, _, names in os.walk(path):
-        for f in names:
-            if f.startswith("part-"):
-                with open(os.path.join(root, f), encoding="utf-8") as fh:
-                    files[os.path.join(root, f)] = fh.read().splitlines()
-    big = [lines for p, lines in files.items() if "name=big" in p]
-    small = [lines for p, lines in files.items() if "name=small" in p]
-    assert len(small) == 1 and small[0] == ["n", "1"]
-    assert 2 <= len(big) <= 3 and all(lines[0] == "n" and "n" not in lines[1:] for lines in big)
-    assert sorted(int(v) for lines in big for v in lines[1:]) == list(range(25))
+    for folder in (f for f in os.listdir(path) if f.startswith("name=")):
+        (part,) = [f for f in os.listdir(os.path.join(path, folder)) if f.startswith("part-")]
+        with open(os.path.join(path, folder, part), encoding="utf-8") as fh:
+            head, *lines = fh.read().splitlines()
+        assert head == "n"
+        files[folder.removeprefix("name=")] = sorted(map(int, lines))
+    assert files == {"0102": list(range(25)), "102": [1], "none": [], "__HIVE_DEFAULT_PARTITION__": [7, 8]}
+    counts = export_named_files(df.select("n"), os.path.join(workdir, "text_names"), F.lit("0102"))
+    assert [tuple(r) for r in counts.collect()] == [("0102", 28)]
+
+
+def test_named_files_read_their_input_once(spark, workdir):
+    source = os.path.join(workdir, "once")
+    spark.range(10).write.parquet(source)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    df = spark.read.parquet(source).select(counted("id").alias("n"), (F.col("id") % 2).alias("name"))
+    write_named(df, os.path.join(workdir, "once_out"), "name", names=spark.createDataFrame([(5,)], "name long"))
+    assert seen.value == 10
+
+
+def test_workbooks_of_similar_groups_stay_apart(spark, workdir):
+    groups = ["1/1", "1 1", "1_1", "..", "", None]
+    df = spark.createDataFrame([(g, f"in {g}") for g in groups], "store string, v string")
+    path = os.path.join(workdir, "apart")
+    assert {r["store"] for r in write_workbooks(df, path, "store").collect()} == set(groups)
+    for group in groups:
+        ((_, _, cells),) = read_workbook_sheets(os.path.join(path, f"{file_name(group)}.xlsx"))
+        assert cells[1] == [f"in {group}"]
 
 
 def test_workbooks_split_sheets_and_format_header(spark, workdir):
