@@ -142,10 +142,11 @@ def align(codes: np.ndarray, index: Passages, passage: np.ndarray, diagonal: np.
 def passages_in(texts: Sequence[str], index: Passages, gram: int) -> dict[tuple[int, int], tuple[int, int, int]]:
     """By text and passage number: the fewest edits, and where that region starts and ends."""
     gap = np.full(int(index.budgets.max(initial=0)) + 1, -1, np.int32)  # no alignment within budget spans it
-    parts, starts, at = [], [], 0
+    parts, starts, sizes, at = [], [], [], 0
     for text in texts:
         codes = code_points(text)
         starts.append(at)
+        sizes.append(len(codes))
         parts += [codes, gap]
         at += len(codes) + len(gap)
     codes = np.concatenate(parts) if parts else gap
@@ -157,8 +158,9 @@ def passages_in(texts: Sequence[str], index: Passages, gram: int) -> dict[tuple[
         edits, start, end = align(codes, index, passage[some], diagonal[some])
         for p, e, s, t in zip(passage[some], edits, start, end, strict=True):
             if e <= index.budgets[p]:
-                text = int(np.searchsorted(starts, max(s, 0), side="right")) - 1
-                region = int(e), int(max(s, 0) - starts[text]), int(t - starts[text])
+                # An alignment may begin in the gap before its text, but its last character is never before the text.
+                text = int(np.searchsorted(starts, t - 1, side="right")) - 1
+                region = int(e), int(max(s - starts[text], 0)), int(min(t - starts[text], sizes[text]))
                 found[text, int(p)] = min(region, found.get((text, int(p)), region))
     return found
 

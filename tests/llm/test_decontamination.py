@@ -41,6 +41,15 @@ def test_no_passage_within_the_budget_is_missed():
         assert closest(passages[p][1], texts[t][start:end].lower()) == edits
 
 
+def test_cut_passages_belong_to_their_own_text():
+    passage = "What is the capital of the country that borders both seas?"
+    index = index_passages([(7, passage)], 12, 0.07)
+    for cut in (1, 2, 3):
+        for own in (passage[cut:], passage[cut:] + " and more", passage[:-cut]):
+            found = passages_in(["a clean text", own, "another clean text"], index, 12)
+            assert found == {(1, 0): (cut, 0, len(passage) - cut)}
+
+
 def test_documents(spark):
     passage = "What is the capital of the country that borders both seas?"
     items = spark.createDataFrame([(7, passage), (8, passage), (9, None), (10, "short"), (11, "another question, not asked")],
