@@ -3,12 +3,17 @@
 Each curve orders all vectors by a random projection of their own, shifted by a
 random offset.  Near vectors tend to be near on some of the curves, so a query is
 compared with the vectors around it on each curve and the best of all are kept.
+
+How far around depends on the vectors and grows with their number.  It is measured:
+a sample of the queries is compared with all vectors, and the windows are made so wide
+that they hold the neighbours found.  Where such windows would save little, as
+among many vectors without clusters, every query is compared with every vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +27,10 @@ from stockroom.session import materialize
 
 NEIGHBOURS = 20
 CURVES = 20
-BLOCK = 1024  # a query is compared with its own block on each curve and the two beside it
+BLOCK, LARGEST_BLOCK = 1024, 65_536  # vectors that are compared at once
+PROBES = 256  # queries that are compared with all vectors to find how wide windows must be
+FOUND = 0.95  # share of their neighbours that the windows must hold
+SCORES = 1 << 22  # held at once
 AXES, BITS = 6, 4
 SAMPLE_ROWS = 4096
 SEED = 5
@@ -56,28 +64,70 @@ def _curve_keys(sample: np.ndarray, curves: int, seed: int):
     return run
 
 
-def _best_in_blocks(neighbours: int):
-    """Each query's nearest vectors within a block, from rows sorted by curve and block."""
+def _best(queries: np.ndarray, names: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, most: int) -> pa.RecordBatch:
+    """The ``most`` best of ``vectors`` for each query."""
+    scores = queries @ vectors.T
+    most = min(most, scores.shape[1])
+    best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.repeat(names, most)), pa.array(nodes[best].ravel()),
+         pa.array(np.take_along_axis(scores, best, axis=1).ravel())], names=["query", "node", "score"])
+
+
+def _best_of_all(queries: np.ndarray, names: np.ndarray, most: int):
+    """The best vectors of each batch for a few queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _best(queries, names, _vectors(batch.column("vector")), np.array(batch.column("node").to_pylist()), most)
+
+    return run
+
+
+def _best_in_blocks(most: int):
+    """Each query's nearest vectors within a block, from rows sorted by curve, block and ``asks``."""
+
+    def unpacked(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        return (np.frombuffer(b"".join(row[4] for row in rows), np.float64).reshape(len(rows), -1),
+                np.array([row[3] for row in rows]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in (
-            "curve", "block", "node", "vector", "asks", "answers")), strict=True))
+            "curve", "block", "asks", "node", "vector")), strict=True))
         for _, block in groupby(rows, key=itemgetter(0, 1)):
-            _, _, nodes, packed, asks, answers = zip(*block, strict=True)
-            nodes, asks, answers = np.array(nodes), np.array(asks), np.array(answers)
-            if not asks.any() or not answers.any():
-                continue
-            vectors = np.frombuffer(b"".join(packed), np.float64).reshape(len(nodes), -1)
-            scores = vectors[asks] @ vectors[answers].T
-            most = min(neighbours, scores.shape[1])
-            best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(nodes[asks], most)), pa.array(nodes[answers][best].ravel()),
-                 pa.array(np.take_along_axis(scores, best, axis=1).ravel())], names=["query", "node", "score"])
+            for asks, part in groupby(block, key=itemgetter(2)):
+                if not asks:
+                    vectors, nodes = unpacked(list(part))
+                    continue
+                while some := list(islice(part, max(1, SCORES // len(nodes)))):
+                    yield _best(*unpacked(some), vectors, nodes, most)
 
     return run
 
 
+def _blocks(reach: int, block: int) -> tuple[int, int]:
+    """The size of blocks, and how many on each side of a query's own hold all within ``reach``."""
+    size = max(block, min(reach // 8, LARGEST_BLOCK))
+    return size, -(-reach // size)
+
+
+def window(gaps: np.ndarray, vectors: int, block: int) -> tuple[int, int]:
+    """How many curves to use and how far to look on each, for the fewest comparisons.
+
+    ``gaps`` holds, for pairs of a query and a true neighbour, how far apart they are on
+    each curve.  One curve looked at as a whole compares everything; more are used
+    if they save at least half of that.
+    """
+    best, choice = vectors / 2, (1, vectors)
+    for curves, closest in enumerate(np.minimum.accumulate(gaps, axis=1).T, 1):
+        reach = max(1, int(np.quantile(closest, FOUND, method="higher"))) if len(closest) else 1
+        size, beside = _blocks(reach, block)
+        if (compared := curves * size * (2 * beside + 1)) < best:
+            best, choice = compared, (curves, reach)
+    return choice
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_col: str = "embedding",
                     neighbours: int = NEIGHBOURS, curves: int = CURVES, block: int = BLOCK,
                     seed: int = SEED) -> DataFrame:
@@ -85,8 +135,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id",
 
     ``queries`` is a condition on the column ``id`` that says which rows ask; all rows but
     the query's own answer.  Returns ``query_id``, ``rank`` (from 1), the id and ``score``,
-    ties going to the smaller id.  More ``curves`` or larger blocks find more of the true
-    neighbours; grids are fitted to a sample of ``SAMPLE_ROWS`` vectors.
+    ties going to the smaller id.  About ``FOUND`` of the true neighbours or more are found at
+    any number of vectors: up to ``curves`` curves are used, in blocks of at least ``block``
+    vectors, as :func:`window` chooses.  Grids are fitted to a sample of ``SAMPLE_ROWS`` vectors.
 
     Null ids, and vectors that are null, zero or hold nulls or non-finite numbers, take
     no part, nor do those of another length than the one with the smallest id.  Equal
@@ -114,15 +165,37 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id_col: str = "vec_id",
     keys = nodes.select("node", "vector").mapInArrow(
         _curve_keys(np.array([np.frombuffer(row.vector, np.float64) for row in sample]), curves, seed),
         f"curve int, key long, node {node_type}").withColumn("one", F.lit(1))
-    placed = (running_sum(keys, "curve", ["key", "node"], "one", "place")
+    placed = running_sum(keys, "curve", ["key", "node"], "one", "place").select("curve", "place", "node")
+    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    best = f"query {node_type}, node {node_type}, score double"
+
+    size = nodes.count()
+    probes = nodes.where("asks").orderBy(F.xxhash64("node", F.lit(seed))).limit(PROBES).select("node", "vector").collect()
+    gaps = np.zeros((0, curves), np.int64)
+    if probes:
+        true = materialize(nodes.select("node", "vector").mapInArrow(_best_of_all(
+            np.array([np.frombuffer(row.vector, np.float64) for row in probes]), np.array([row.node for row in probes]),
+            neighbours + 1), best).withColumn("place", F.row_number().over(nearest))
+            .where((F.col("place") <= neighbours + 1) & (F.col("query") != F.col("node"))).select("query", "node"), "probes")
+        met = materialize(placed.join(F.broadcast(true.select("node").union(true.select("query")).distinct()), "node"),
+                          "probe_places")
+        apart = (true.join(met, "node").join(met.toDF("query", "curve", "at"), ["query", "curve"])
+                 .groupBy("query", "node").agg(F.sort_array(F.collect_list(F.struct(
+                     "curve", F.abs(F.col("place") - F.col("at")).alias("gap")))).alias("gaps")))
+        gaps = np.array([row.gaps for row in apart.select("gaps.gap").toDF("gaps").collect()],
+                        np.int64).reshape(-1, curves)
+    used, reach = window(gaps, size, block)
+    block, beside = _blocks(reach, block)
+    placed = (placed.where(F.col("curve") < used)
               .select("curve", F.floor((F.col("place") - 1) / block).alias("block"), "node")
               .join(nodes.drop("ids"), "node"))
-    beside = placed.where("asks").withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block") + 1)))
-    rows = placed.withColumn("answers", F.lit(True)).unionByName(beside.withColumn("answers", F.lit(False)))
-    found = (rows.repartition("curve", "block").sortWithinPartitions("curve", "block", "node")
-             .mapInArrow(_best_in_blocks(neighbours + 1), f"query {node_type}, node {node_type}, score double")
+    around = F.sequence(F.greatest(F.col("block") - beside, F.lit(0)),
+                        F.least(F.col("block") + beside, F.lit((size - 1) // block)))
+    rows = placed.withColumn("asks", F.lit(False)).unionByName(
+        placed.where("asks").withColumn("block", F.explode(around)))
+    found = (rows.repartition("curve", "block").sortWithinPartitions("curve", "block", "asks", "node")
+             .mapInArrow(_best_in_blocks(neighbours + 1), best)
              .groupBy("query", "node").agg(F.max("score").alias("score")))
-    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     answers = (found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours + 1)
                .join(nodes.select("node", "ids"), "node")
                .select("query", F.explode("ids").alias("id"), "score")

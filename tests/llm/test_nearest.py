@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stockroom.llm.hilbert import hilbert_keys
-from stockroom.llm.nearest import nearest_vectors
+from stockroom.llm.nearest import nearest_vectors, window
 
 
 def brute_force(vectors, asks, most=20):
@@ -32,6 +32,20 @@ def test_recall_with_small_blocks(spark):
     assert len(found & true) >= 0.9 * len(true)
 
 
+def test_recall_without_clusters(spark):
+    vectors = np.random.default_rng(4).normal(size=(6000, 32))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(frame, F.col("id") % 60 == 0, block=16).collect()}
+    true = {(q, n) for q, _, n, _ in brute_force(list(enumerate(vectors)), lambda i: i % 60 == 0)}
+    assert len(found & true) >= 0.9 * len(true)
+
+
+def test_windows_grow_with_the_gaps():
+    gaps = np.random.default_rng(2).integers(0, 1000, (5000, 4))
+    assert window(gaps, 10_000_000, 16)[1] < window(100 * gaps, 10_000_000, 16)[1] < 100_000
+    assert window(gaps, 1500, 16) == (1, 1500)
+
+
 def test_ties_copies_and_odd_vectors(spark):
     same = [1.0, 0.0]
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
