@@ -19,6 +19,12 @@ from stockroom.llm.toxicity import HELD_OUT, TOXIC_SCORE, fit_toxicity, toxicity
 from stockroom.session import materialize
 
 
+def with_rows(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` as :func:`numbered` gives it, with a number for each ``row``, written so that it stays."""
+    rows, found = numbered(docs, *names)
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "rows"), found
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The documents that the toxicity classifier does not reject; null and empty texts stay."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
@@ -42,12 +48,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents as often as the mix of sources takes them; rows without an id are left out."""
-    rows, (name,) = numbered(docs, "doc_id")
-    copies = (mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-              .withColumnRenamed("doc_id", name))
-    return (rows.join(copies, name).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*rows.columns).toDF(*docs.columns))
+    """The documents as often as the mix of sources takes each row, with or without an id."""
+    rows, (name, text, source) = with_rows(docs, "doc_id", "text", "source")
+    copies = mix_sources(rows, name, text, source, row_col="row").where("copies > 0").select(
+        "row", F.col("copies").cast("int").alias("copies"))
+    return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .drop("row", "copies", "copy").toDF(*docs.columns))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

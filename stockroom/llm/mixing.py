@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = SEED,
-                quality: Column | None = None) -> DataFrame:
+                quality: Column | None = None, row_col: str | None = None) -> DataFrame:
     """How many times the mix takes each document, so that sources meet their targets in words.
 
     A source first gives as many complete epochs as its target holds.  The rest
@@ -59,11 +59,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``target``, ``copies`` and ``taken`` (``copies`` times ``size``).  Null and
     empty texts have no words and are taken with the epochs; null sources form a
     source of their own, the last one.  Keys depend on ids and ``seed``, so reruns
-    agree; repeated rows draw the same key.  Other columns are ignored.
+    agree; repeated rows draw the same key.  ``row_col`` names a column that tells such rows
+    apart; it is returned as ``row``.  Other columns are ignored.
     """
+    row = {"row": row_col} if row_col else {}
     draw = (F.xxhash64(F.lit(seed), "id").bitwiseAND(F.lit((1 << 53) - 1)) + 0.5) / float(1 << 53)
-    words = materialize(pick(docs, id=id_col, text=text_col, source=source_col).select(
-        "id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+    words = materialize(pick(docs, id=id_col, text=text_col, source=source_col, **row).select(
+        *row, "id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (-F.log(draw) / F.coalesce(quality if quality is not None else symbol_quality(F.col("text")), F.lit(1.0)))
         .alias("key")), "mix_sizes")
     targets = source_targets(words.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
@@ -73,11 +75,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
                .withColumnRenamed("source", "source_name"))
     joined = words.join(targets, words["source"].eqNullSafe(targets["source_name"])).drop("source", "source_name")
-    drawn = running_sum(joined, "source_no", ["key", "id"], "size", "words")
+    drawn = running_sum(joined, "source_no", ["key", "id", *row], "size", "words")
     sampled = (F.col("size") > 0) & (F.col("words") - F.col("size") / 2 <= F.col("rest")) & (F.col("rest") > 0)
     return (drawn.withColumn("copies", F.col("epochs") + sampled.cast("long"))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+                    (F.col("copies") * F.col("size")).alias("taken"), *row))
 
 
 def run_source_mix(spark: SparkSession, tables: str) -> DataFrame:

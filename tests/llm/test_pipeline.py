@@ -31,3 +31,11 @@ def test_odd_rows(spark):
         found = stage(spark, odd_documents(spark), tables)
         assert found.count() >= (9 if name != "mixing" else 1), name
         assert stage(spark, no_documents(spark), tables).count() == 0, name
+
+
+def test_mix_takes_each_row_by_its_own_count(spark):
+    docs = spark.createDataFrame([(None, "a b", "x")] * 10 + [(1, "a b", "x")] * 10 + [(2, "a b", "y")] * 20,
+                                 "doc_id long, text string, source string")
+    # 80 words at 5 to 2: 57.1 and 22.9.
+    found = corpus_pipeline.mix_by_source(spark, docs, "").groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in found} == {"x": 29, "y": 11}
