@@ -34,12 +34,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """One document of each group of near duplicates, with the smallest id.
 
-    Texts without words and rows without an id stay, and so do rows that repeat an id.
+    Texts without words and rows without an id stay.  Rows that repeat an id are
+    documents of their own, so one of several equal rows stays.
     """
-    linked = link_near_duplicates(docs)
-    return without_ids(docs, linked.where("component_id != doc_id").select("doc_id"))
+    rows, (name, text) = with_rows(docs, "doc_id", "text")
+    named = rows.where(F.col(name).isNotNull())
+    first = (link_near_duplicates(named, "row", text).join(named.select("row", name), "row")
+             .groupBy("component_id").agg(F.min(F.struct(name, "row")).alias("first")).select("first.row"))
+    kept = rows.join(materialize(first, "kept_rows"), "row", "left_semi").select(*rows.columns)
+    return kept.union(rows.where(F.col(name).isNull())).drop("row").toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

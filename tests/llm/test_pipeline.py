@@ -39,3 +39,10 @@ def test_mix_takes_each_row_by_its_own_count(spark):
     # 80 words at 5 to 2: 57.1 and 22.9.
     found = corpus_pipeline.mix_by_source(spark, docs, "").groupBy("source").count().collect()
     assert {r.source: r["count"] for r in found} == {"x": 29, "y": 11}
+
+
+def test_one_row_of_each_group_stays(spark):
+    same, other = "one two three four five six", "quite another text that stands alone"
+    docs = spark.createDataFrame([(3, same), (3, same), (4, same), (4, other), (None, same)], "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(3, same), (4, other), (None, same)], key=str)
