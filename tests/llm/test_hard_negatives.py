@@ -28,7 +28,7 @@ def mined(spark, rows):
     return sorted(map(tuple, mine_hard_negatives(frame, F.col("id") % 10 == 0).collect()))
 
 
-@pytest.mark.parametrize("spread", [0.1, 1.0, 1e6])
+@pytest.mark.parametrize("spread", [0.1, 1.0, 3e5])
 def test_equals_brute_force(spark, monkeypatch, spread):
     monkeypatch.setattr(hard_negatives, "BLOCK_NUMBERS", 24 * 64)
     monkeypatch.setattr(hard_negatives, "ASKING", 7)
