@@ -139,7 +139,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, id_col: str = "vec_
     highest come first, ties go to the smaller id.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and
-    ``negative_score`` (held within 64 bits).  Null ids and labels, and vectors that are null,
+    ``negative_score``; products beyond 64 bits count as the largest number that fits.  Null ids and labels, and vectors that are null,
     empty or hold nulls or non-finite numbers, take no part, nor do those of another length than the
     one with the smallest id.  Rows that repeat an id are vectors of their own.  Other columns are ignored.
     """

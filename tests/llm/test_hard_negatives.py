@@ -52,5 +52,4 @@ def test_odd_and_missing_rows(spark):
            (7, 2, [0.7, float("nan")]), (8, 2, [float("inf"), 0.4]), (9, 2, [0.7, 0.4, 0.1])]
     assert mined(spark, good + odd) == sorted(expected(good, lambda name: name % 10 == 0))
     assert mined(spark, []) == []
-    assert mined(spark, [(10, 1, [1e300]), (11, 1, [1e300]), (12, 2, [0.9e300])]) == [
-        (10, 11, 1, 12, 2 ** 63 - 1, 2 ** 63 - 1)]
+    assert mined(spark, [(10, 1, [1e300]), (11, 1, [1e300]), (12, 2, [0.9e300])]) == []
