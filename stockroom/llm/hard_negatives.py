@@ -29,7 +29,8 @@ class Block:
     """Vectors by dimension, with their ids, labels and row numbers."""
 
     def __init__(self, rows: list[dict]):
-        self.ids, self.labels, self.numbers = (np.array([row[name] for row in rows]) for name in ("id", "label", "number"))
+        self.ids, self.labels, self.numbers = (
+            np.array([row[name] for row in rows]) for name in ("id", "label", "number"))
         self.columns = np.ascontiguousarray(np.array([np.frombuffer(row["vector"]) for row in rows]).T)
         self.extremes = np.array([self.columns.min(axis=1), self.columns.max(axis=1)])
 
@@ -139,8 +140,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, id_col: str = "vec_
     highest come first, ties go to the smaller id.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and
-    ``negative_score``; products beyond 64 bits count as the largest number that fits.  Null ids and labels, and vectors that are null,
-    empty or hold nulls or non-finite numbers, take no part, nor do those of another length than the
+    ``negative_score``; products beyond 64 bits count as the largest number that fits.  Null ids and
+    labels, and vectors that are null, empty or hold nulls or non-finite numbers, take no part, nor do those of another length than the
     one with the smallest id.  Rows that repeat an id are vectors of their own.  Other columns are ignored.
     """
     rows = pick(vectors, id=id_col, label=label_col, vector=vector_col).withColumn(

@@ -31,6 +31,7 @@ BLOCK, LARGEST_BLOCK = 1024, 65_536  # vectors that are compared at once
 PROBES = 256  # queries that are compared with all vectors to find how wide windows must be
 FOUND = 0.95  # share of their neighbours that the windows must hold
 SCORES = 1 << 22  # held at once
+PAIRS = 1 << 16  # scored again at once
 AXES, BITS = 6, 4
 SAMPLE_ROWS = 4096
 SEED = 5
@@ -65,13 +66,21 @@ def _curve_keys(sample: np.ndarray, curves: int, seed: int):
 
 
 def _best(queries: np.ndarray, names: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, most: int) -> pa.RecordBatch:
-    """The ``most`` best of ``vectors`` for each query."""
+    """The ``most`` best of ``vectors`` for each query, ties going to the smaller node."""
     scores = queries @ vectors.T
     most = min(most, scores.shape[1])
-    best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+    last = np.partition(scores, -most, axis=1)[:, -most]
+    rounding = 1e-13 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    asked, found = np.nonzero(scores >= (last - rounding)[:, None])
+    # Added up in the same order for all, so that equal products compare equal.
+    exact = np.concatenate([(queries[asked[at:at + PAIRS]] * vectors[found[at:at + PAIRS]]).sum(axis=1)
+                            for at in range(0, len(asked), PAIRS)])
+    order = np.lexsort((nodes[found], -exact, asked))
+    asked = asked[order]
+    order = order[np.arange(len(asked)) - np.searchsorted(asked, asked) < most]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(names, most)), pa.array(nodes[best].ravel()),
-         pa.array(np.take_along_axis(scores, best, axis=1).ravel())], names=["query", "node", "score"])
+        [pa.array(np.repeat(names, most)), pa.array(nodes[found[order]]), pa.array(exact[order])],
+        names=["query", "node", "score"])
 
 
 def _best_of_all(queries: np.ndarray, names: np.ndarray, most: int):

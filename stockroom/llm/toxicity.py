@@ -27,6 +27,7 @@ SAMPLE_ROWS = 8_000
 VOTERS = 400
 SIGNIFICANCE = 15.0  # of a voter's G statistic: about one in ten thousand by chance
 TOXIC_SCORE = 0.7
+GIVEN_RIGHT = 0.999  # accuracy of the given labels
 HELD_OUT = 1  # of three parts
 # Common insults, and phrases of abuse.
 LEXICON = ("arsehole", "asshole", "bastard", "bitch", "cretin", "cunt", "dickhead", "disgusting", "dumbass", "faggot",
@@ -103,14 +104,16 @@ def suggest_voters(sample: DataFrame, most: int = VOTERS) -> list[str]:
             .where(F.col("g") > SIGNIFICANCE).orderBy(F.desc("g"), "name_").limit(most).collect()]
 
 
-def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, given: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Probability of each row (documents by voters, 0 or 1) being toxic under the label model.
 
-    Expectation maximisation over the voters' firing rates in toxic and clean
-    texts, beginning from the labels ``start``.  What two voters share beyond
-    the label is their correlation; a voter counts the less, the more others repeat it.
+    Expectation maximisation over the voters' firing rates in toxic and clean texts.  The
+    labels ``given`` start it and stay in it, as one more voter whose accuracy is known.
+    What two voters share beyond the label is their correlation; a voter counts the less,
+    the more others repeat it.
     """
-    post = start.astype(float)
+    post = given.astype(float)
+    said = np.where(given > 0, 1, -1) * np.log(GIVEN_RIGHT / (1 - GIVEN_RIGHT))
     for _ in range(rounds):
         toxic = (votes.T @ post + 0.5) / (post.sum() + 1)
         clean = (votes.T @ (1 - post) + 0.05) / ((1 - post).sum() + 1)
@@ -120,7 +123,7 @@ def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 30) ->
         np.fill_diagonal(repeated, 1)
         odds = votes * np.log(toxic / clean) + (1 - votes) * np.log((1 - toxic) / (1 - clean))
         prior = np.clip(post.mean(), 1e-3, 1 - 1e-3)
-        post = sigmoid(np.log(prior / (1 - prior)) + odds @ (1 / repeated.sum(axis=1)))
+        post = sigmoid(np.log(prior / (1 - prior)) + said + odds @ (1 / repeated.sum(axis=1)))
     return post
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stockroom.llm.quality import fit_quality, passage_features, run_quality, score_quality
-from stockroom.llm.toxicity import fit_toxicity, posterior_labels, toxicity_of
+from stockroom.llm.toxicity import fit_toxicity, posterior_labels, run_toxicity, toxicity_of
 from tests.conftest import data_root
 from tests.llm.odd_rows import no_documents, odd_documents
 
@@ -29,6 +29,14 @@ def test_unknown_insults_are_learned(spark):
     assert wrong <= 0.01 * held.count()
 
 
+def test_held_out_documents(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
+    found = {row.toxic: row for row in run_toxicity(spark, tables).where("held_out").join(labels, "doc_id")
+             .groupBy("toxic").agg(F.avg("predicted").alias("flagged")).collect()}
+    assert found[1].flagged >= 0.85 and found[0].flagged < 0.01
+
+
 def test_repeated_voters_count_once():
     rng = np.random.default_rng(11)
     truth = rng.random(2000) < 0.3

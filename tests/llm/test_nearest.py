@@ -58,3 +58,10 @@ def test_ties_copies_and_odd_vectors(spark):
     few = nearest_vectors(frame.where("vec_id in (0, 1, 202)"), F.col("id") == 0).collect()
     assert [(r["rank"], r.vec_id) for r in sorted(few, key=lambda r: r["rank"])] == [(1, 1), (2, 202)]
     assert nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_ties_at_the_cut_go_to_smaller_ids(spark):
+    rows = [(0, [1.0, 1.0, 0.0])] + [(i, [0.5, 0.5, i / 64]) for i in range(1, 60)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, F.col("id") == 0).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == list(range(1, 21)) and {row.score for row in found} == {1.0}
