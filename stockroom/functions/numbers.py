@@ -14,6 +14,8 @@ Sign modes decide what a minus means:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,25 +40,32 @@ def clean_code(c) -> Column:
     return F.trim(_col(c).cast("string"))
 
 
-def _signed(text: Column, digits_pattern: str, cast_type: str, sign: str,
-            strict: bool) -> Column:
+def _signed(text: Column, digits_pattern: str, read: Callable[[Column], Column], sign: str, strict: bool) -> Column:
+    """``read`` applied to the digits of ``text``, with its sign; 0 where it cannot be read."""
     if sign not in SIGN_MODES:
         raise ValueError(f"sign must be one of {SIGN_MODES}")
     if sign == "leading":
-        body = text
-        pattern = "^-?" + digits_pattern[1:]
-        negative = F.lit(False)
+        body, negative = F.regexp_replace(text, "^-", ""), text.startswith("-")
     else:
         body = F.regexp_replace(text, "-", "")
-        pattern = digits_pattern
         negative = text.contains("-") if sign == "anywhere" else F.lit(False)
-    ok = body.rlike(pattern)
-    value = F.when(ok, body.try_cast(cast_type))
+    ok = body.rlike(digits_pattern)
+    value = F.when(ok, read(body))
     value = F.when(negative, -value).otherwise(value)
     if strict:
         bad = text.isNotNull() & ~F.coalesce(ok, F.lit(False))
         value = F.when(bad, F.raise_error(F.concat(F.lit("unparsable number: "), text))).otherwise(value)
-    return F.coalesce(value, F.lit(0).cast(cast_type))
+    return F.coalesce(value, F.lit(0).cast("decimal(38,0)"))
+
+
+def _whole(digits: Column) -> Column:
+    return digits.try_cast("decimal(38,0)")
+
+
+def _rounded(digits: Column) -> Column:
+    """The nearest whole number; the first decimal alone tells which, however many follow."""
+    more = F.when(F.regexp_extract(digits, r"\.([0-9])", 1) >= "5", 1).otherwise(0)
+    return F.try_add(_whole(F.substring_index(digits, ".", 1)), more).cast("decimal(38,0)")
 
 
 def amount(c, sign: str = "anywhere", strict: bool = False) -> Column:
@@ -67,7 +76,7 @@ def amount(c, sign: str = "anywhere", strict: bool = False) -> Column:
     give 0.  Result type decimal(38,0).
     """
     text = F.translate(F.trim(_col(c)), ",.", "")
-    return _signed(text, r"^[0-9]+$", "decimal(38,0)", sign, strict)
+    return _signed(text, r"^[0-9]+$", _whole, sign, strict)
 
 
 def quantity(c, sign: str = "anywhere", strict: bool = False) -> Column:
@@ -76,8 +85,7 @@ def quantity(c, sign: str = "anywhere", strict: bool = False) -> Column:
     Result type decimal(38,0).
     """
     text = F.translate(F.trim(_col(c)), ",", "")
-    exact = _signed(text, r"^[0-9]+(\.[0-9]+)?$", "decimal(38,6)", sign, strict)
-    return F.round(exact, 0).cast("decimal(38,0)")
+    return _signed(text, r"^[0-9]+(\.[0-9]+)?$", _rounded, sign, strict)
 
 
 def number_text_is_valid(c) -> Column:

@@ -39,6 +39,14 @@ def _period_start(year: str = "LFGJA", month: str = "LFMON"):
     return F.when(ok, F.add_months(F.make_date(F.col(year), F.col(month), F.lit(1)), 1))
 
 
+def opening_levels(balances: DataFrame) -> DataFrame:
+    """The summed quantity of each item and store (``Opening``) and the first day after its
+    latest balance month (``Start``)."""
+    return (parse_balances(balances).groupBy(*KEY)
+            .agg(F.sum("LBKUM").alias("Opening"), F.max(F.struct(*PERIOD)).alias("__last"))
+            .select(*KEY, "Opening", _period_start("__last.LFGJA", "__last.LFMON").alias("Start")))
+
+
 def monthly_movements(typed: DataFrame, until) -> DataFrame:
     """Signed quantity, value and line count per (ItemNumber, Warehouse, Month) for
     lines posted on or before ``until``."""
@@ -135,6 +143,11 @@ def rebuild_balances(balances: DataFrame, batch: DataFrame, headers: DataFrame,
     new ones the period of their latest posting.  Columns: ItemNumber,
     Warehouse, LFGJA, LFMON, LBKUM, SALK3, New.
     """
+    return rebuild_parsed(parse_balances(balances), batch, headers, as_of)
+
+
+def rebuild_parsed(parsed: DataFrame, batch: DataFrame, headers: DataFrame, as_of) -> DataFrame:
+    """:func:`rebuild_balances` for balances that are typed already, such as its own result."""
     end = prior_month_end(as_of)
     typed = (type_movements(distinct_lines(batch), headers, keep=["XAUTO"])
              .filter(F.col("XAUTO").isNull() & (F.col("PostingDate") < date_lit(end))))
@@ -142,7 +155,6 @@ def rebuild_balances(balances: DataFrame, batch: DataFrame, headers: DataFrame,
            .agg(F.sum(F.col("Sign") * F.col("Quantity")).cast("decimal(38,0)").alias("Q"),
                 F.sum(F.col("Sign") * F.col("Value")).cast("decimal(38,0)").alias("V"),
                 F.max("PostingDate").alias("L")))
-    parsed = parse_balances(balances)
     merged = upsert(parsed, net, KEY,
                     on_match={"LBKUM": F.col("src_Q"), "SALK3": F.col("src_V"),
                               "LFGJA": F.lit(end.year), "LFMON": F.lit(end.month)},

@@ -20,7 +20,7 @@ from stockroom.functions.prices import net_price, unit_cost
 from stockroom.operators.movements import distinct_typed, monthly_net, type_movements
 from stockroom.operators.pricing import winner_tables
 from stockroom.operators.stores import shop_by_equal_code
-from stockroom.plans.balances import KEY, parse_balances, roll_forward_balances, _period_start
+from stockroom.plans.balances import KEY, _period_start, opening_levels, parse_balances, roll_forward_balances
 from stockroom.plans.catalogue import latest_barcode, latest_product_version
 from stockroom.session import materialize, scratch_dir
 from stockroom.sources.delimited import write_delimited
@@ -137,13 +137,10 @@ def daily_stock_position(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def negative_stock_report(balances: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Item-stores whose level (opening plus later movements) goes below zero."""
-    opening = (parse_balances(balances).groupBy(*KEY)
-               .agg(F.sum("LBKUM").alias("Opening"), F.max(F.struct("LFGJA", "LFMON")).alias("__p"))
-               .select(*KEY, "Opening", F.col("__p.LFGJA").alias("LFGJA"), F.col("__p.LFMON").alias("LFMON"))
-               .withColumn("__start", _period_start()))
+    opening = opening_levels(balances)
     days = (distinct_typed(lines, headers).groupBy(*KEY, F.col("PostingDate").alias("Day"))
             .agg(F.sum(F.col("Sign") * F.col("Quantity")).alias("dq")))
-    j = days.join(opening, KEY).filter(F.col("Day") >= F.col("__start"))
+    j = days.join(opening, KEY).filter(F.col("Day") >= F.col("Start"))
     w = Window.partitionBy(*KEY).orderBy("Day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = j.withColumn("Level", F.col("Opening") + F.sum("dq").over(w))
     return (levels.groupBy(*KEY)

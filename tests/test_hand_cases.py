@@ -61,7 +61,7 @@ def test_calendar(as_of, week, start, end):
 
 
 def test_number_text(spark):
-    rows = [("1,234.50",), ("1,200-",), ("-5",), ("abc",), (None,), ("1.500",), ("2.500-",)]
+    rows = [("1,234.50",), ("1,200-",), ("-5",), ("abc",), (None,), ("1.500",), ("2.500-",), ("0.4999999",)]
     df = spark.createDataFrame(rows, "t string")
     out = df.select("t", amount("t", "anywhere").alias("a"), amount("t", "ignore").alias("i"),
                     amount("t", "leading").alias("l"), quantity("t", "anywhere").alias("q")).collect()
@@ -73,6 +73,7 @@ def test_number_text(spark):
     assert got[None] == (0, 0, 0, 0)
     assert got["1.500"][3] == 2
     assert got["2.500-"][3] == -3
+    assert got["0.4999999"][3] == 0
 
 
 def test_erp_dates(spark):
