@@ -29,7 +29,8 @@ def test_odd_rows(spark):
     tables = os.path.join(data_root(), "sf0.001")
     for name, stage in corpus_pipeline.STAGES:
         found = stage(spark, odd_documents(spark), tables)
-        assert found.count() >= (9 if name != "mixing" else 1), name
+        # Two documents have a copy, one of them two.
+        assert found.count() >= {"near duplicates": 8, "mixing": 1}.get(name, 9), name
         assert stage(spark, no_documents(spark), tables).count() == 0, name
 
 
@@ -43,6 +44,16 @@ def test_mix_takes_each_row_by_its_own_count(spark):
 
 def test_one_row_of_each_group_stays(spark):
     same, other = "one two three four five six", "quite another text that stands alone"
-    docs = spark.createDataFrame([(3, same), (3, same), (4, same), (4, other), (None, same)], "doc_id long, text string")
+    docs = spark.createDataFrame([(3, same), (3, same), (4, same), (4, other), (None, same), (None, other[:-1])],
+                                 "doc_id long, text string")
     found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
-    assert sorted(map(tuple, found), key=str) == sorted([(3, same), (4, other), (None, same)], key=str)
+    assert sorted(map(tuple, found), key=str) == [(3, same), (4, other), (None, other[:-1])]
+
+
+def test_leaks_are_dropped_row_by_row(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    passage = spark.read.parquet(f"{tables}/benchmark.parquet").where("length(text) > 80").first().text
+    docs = spark.createDataFrame([(None, passage), (1, passage), (1, "a clean text"), (None, "another clean text")],
+                                 "doc_id long, text string")
+    found = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()
+    assert sorted(row.text for row in found) == ["a clean text", "another clean text"]
