@@ -16,8 +16,11 @@ from stockroom.llm.mixing import mix_sources
 from stockroom.llm.near_duplicates import link_near_duplicates
 from stockroom.llm.sharding import with_shard
 from stockroom.llm.toxicity import HELD_OUT, TOXIC_SCORE, fit_toxicity, toxicity_of
+from stockroom.operators.sizing import broadcast_if_small
 from stockroom.session import materialize
 
+ROW_NUMBERS = 1_000_000  # that are broadcast rather than have whole documents shuffled to them
+
 
 def with_rows(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
     """``docs`` as :func:`numbered` gives it, with a number for each ``row``, written so that it stays."""
@@ -34,22 +37,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates, with the smallest id.
+    """One document of each group of near duplicates: the one with the smallest id, or one
+    without an id if none has any.
 
-    Texts without words and rows without an id stay.  Rows that repeat an id are
-    documents of their own, so one of several equal rows stays.
+    Texts without words stay.  Rows that repeat an id are documents of their own, so one
+    of several equal rows stays.
     """
     rows, (name, text) = with_rows(docs, "doc_id", "text")
-    named = rows.where(F.col(name).isNotNull())
-    first = (link_near_duplicates(named, "row", text).join(named.select("row", name), "row")
-             .groupBy("component_id").agg(F.min(F.struct(name, "row")).alias("first")).select("first.row"))
-    kept = rows.join(materialize(first, "kept_rows"), "row", "left_semi").select(*rows.columns)
-    return kept.union(rows.where(F.col(name).isNull())).drop("row").toDF(*docs.columns)
+    first = (link_near_duplicates(rows, "row", text).join(rows.select("row", name), "row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col(name).isNull(), name, "row")).alias("first"))
+             .select("first.row"))
+    first = broadcast_if_small(materialize(first, "kept_rows"), ROW_NUMBERS)
+    return rows.join(first, "row", "left_semi").select(*rows.columns).drop("row").toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents that contain no benchmark passage."""
-    return without_ids(docs, find_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id"))
+    """The documents that contain no benchmark passage, with or without an id."""
+    rows, (text,) = with_rows(docs, "text")
+    found = find_passages(rows, spark.read.parquet(f"{tables}/benchmark.parquet"), id_col="row", text_col=text)
+    return without_ids(rows, found.select("row"), "row").drop("row").toDF(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -57,6 +63,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     rows, (name, text, source) = with_rows(docs, "doc_id", "text", "source")
     copies = mix_sources(rows, name, text, source, row_col="row").where("copies > 0").select(
         "row", F.col("copies").cast("int").alias("copies"))
+    copies = broadcast_if_small(materialize(copies, "copies"), ROW_NUMBERS)
     return (rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .drop("row", "copies", "copy").toDF(*docs.columns))
 
