@@ -7,11 +7,12 @@ item-store-month) and, for de-duplication, one per line key seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.dates import month_first, pos_date
-from stockroom.operators.movements import type_movements
+from stockroom.functions.dates import erp_date, month_first, pos_date
+from stockroom.functions.numbers import amount, quantity
+from stockroom.operators.movements import DOC, type_movements
 from stockroom.operators.stores import shop_code_map
 
 OPENING_HOUR = 8
@@ -78,3 +79,28 @@ def movement_positions_stream(lines: DataFrame, headers: DataFrame) -> DataFrame
                  F.sum(F.col("Sign") * F.col("Value")).cast("decimal(38,0)").alias("Value"),
                  F.max("PostingDate").alias("LastPosting"),
                  F.count(F.lit(1)).cast("bigint").alias("Lines")))
+
+
+def movement_documents_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The state of every document (MBLNR, MJAHR) while its lines and headers both stream in.
+
+    The two streams are stacked and gathered per document, so it does not matter which
+    comes first or how late.  The state keeps a document's distinct lines and its latest
+    header.  State is ``complete``, ``no header`` or ``no lines``.
+    """
+    sign = F.when(F.col("SHKZG") == "H", -1).otherwise(1)
+    events = lines.select(*DOC, F.struct(
+        "ZEILE", (sign * quantity("MENGE")).cast("decimal(38,0)").alias("Quantity"),
+        (sign * amount("DMBTR")).cast("decimal(38,0)").alias("Value")).alias("Line")).unionByName(
+        headers.select(*DOC, F.struct(erp_date("CPUDT").alias("entered"), "CPUTM", "BUDAT").alias("Header")),
+        allowMissingColumns=True)
+    documents = events.groupBy(*DOC).agg(F.collect_set("Line").alias("Found"), F.max("Header").alias("Header"))
+
+    def total(name: str) -> Column:
+        return F.aggregate("Found", F.lit(0).cast("decimal(38,0)"),
+                           lambda all, line: (all + line[name]).cast("decimal(38,0)")).alias(name)
+
+    return documents.select(
+        *DOC, F.size("Found").cast("long").alias("Lines"), total("Quantity"), total("Value"),
+        erp_date("Header.BUDAT").alias("PostingDate"),
+        F.when(F.col("Header").isNull(), "no header").when(F.size("Found") == 0, "no lines").otherwise("complete").alias("State"))
