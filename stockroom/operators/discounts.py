@@ -86,13 +86,14 @@ def allocate_discount(lines: DataFrame, vat: str = "1.1") -> DataFrame:
     """
     goods = F.col("InvoiceType") == GOODS
     disc = F.col("InvoiceType") == DISCOUNT
-    per_quantity = (lines.groupBy(*DOC_KEY, "ItemNumber", "Quantity")
+    # Both sums and the window are per document, so one shuffle by document serves all three.
+    per_quantity = (lines.repartition(*DOC_KEY).groupBy(*DOC_KEY, "ItemNumber", "Quantity")
                     .agg(F.sum(F.when(goods, F.col("Quantity"))).alias("Qty"),
                          F.sum(F.when(goods, F.col("Amount"))).alias("Amount"),
                          F.sum(F.when(disc, F.col("Amount"))).alias("Disc"),
                          F.max(goods).alias("HasGoods")))
     priced = F.col("HasGoods") & (F.col("Quantity") != 0)
-    per_item = (per_quantity.repartition(*DOC_KEY).groupBy(*DOC_KEY, "ItemNumber")
+    per_item = (per_quantity.groupBy(*DOC_KEY, "ItemNumber")
                 .agg(F.sum("Qty").alias("Qty"), F.sum("Amount").alias("SumA"), F.sum("Disc").alias("Disc"),
                      F.max("HasGoods").alias("HasGoods"),
                      F.sum(F.when(priced, F.col("Amount").cast("double") / F.col("Quantity").cast("double")))

@@ -240,12 +240,18 @@ def _goods_units(pos_lines: DataFrame) -> DataFrame:
 
 
 def top_styles_per_store_week(pos_lines: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` best-selling styles per store and week by units (ties by style)."""
+    """The ``n`` best-selling styles per store and week by units (ties by style).
+
+    Units are summed per item before the styles are joined, so an item sold everywhere
+    brings one row per store and week to the join.
+    """
     styles = latest_product_version(products).select("Company", "ItemNumber", "Specification1")
-    units = (_goods_units(pos_lines).join(styles, ["Company", "ItemNumber"])
+    per_item = (_goods_units(pos_lines)
+                .groupBy("Warehouse", week_start(pos_date("CreateDate")).alias("Week"), "Company", "ItemNumber")
+                .agg(F.sum("Units").alias("Units")))
+    units = (per_item.join(styles, ["Company", "ItemNumber"])
              .filter(F.col("Specification1").isNotNull())
-             .groupBy("Warehouse", week_start(pos_date("CreateDate")).alias("Week"),
-                      F.col("Specification1").alias("Style"))
+             .groupBy("Warehouse", "Week", F.col("Specification1").alias("Style"))
              .agg(F.sum("Units").cast("decimal(28,2)").alias("Units")))
     ranked = top_n_per_key(units, ["Warehouse", "Week"], [F.col("Units").desc(), F.col("Style").asc()], n)
     return ranked.select("Warehouse", "Week", F.col("Rank").cast("int").alias("Rank"), "Style", "Units")
@@ -273,19 +279,25 @@ def return_rate_by_style(pos_lines: DataFrame, return_lines: DataFrame, products
 
 
 def weekly_sales_by_style(pos_lines: DataFrame, return_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Weekly sold, returned and net units and net sales per company, style, colour, size."""
-    lines = net_unit_prices(pos_lines, return_lines)
+    """Weekly sold, returned and net units and net sales per company, style, colour, size.
+
+    Lines are summed per week and item before the styles are joined.
+    """
     styles = latest_product_version(products).select(
         "Company", "ItemNumber", F.col("Specification1").alias("Style"),
         F.col("DimensionX").alias("Colour"), F.col("DimensionY").alias("Size"))
     sale = F.col("Kind") == "sale"
     zero = F.lit(0)
-    out = (lines.join(styles, ["Company", "ItemNumber"], "left")
-           .groupBy(week_start(pos_date("CreateDate")).alias("Week"), "Company", "Style", "Colour", "Size")
-           .agg(F.coalesce(F.sum(F.when(sale, F.col("Qty"))), zero).cast("decimal(28,2)").alias("SoldUnits"),
-                F.coalesce(F.sum(F.when(~sale, F.col("Qty"))), zero).cast("decimal(28,2)").alias("ReturnedUnits"),
-                F.coalesce(F.sum(F.when(sale, F.col("NetAmount")).otherwise(-F.col("NetAmount"))),
-                           F.lit(0.0)).alias("NetSales")))
+    per_item = (net_unit_prices(pos_lines, return_lines)
+                .groupBy(week_start(pos_date("CreateDate")).alias("Week"), "Company", "ItemNumber")
+                .agg(F.sum(F.when(sale, F.col("Qty"))).alias("Sold"),
+                     F.sum(F.when(~sale, F.col("Qty"))).alias("Returned"),
+                     F.sum(F.when(sale, F.col("NetAmount")).otherwise(-F.col("NetAmount"))).alias("Net")))
+    out = (per_item.join(styles, ["Company", "ItemNumber"], "left")
+           .groupBy("Week", "Company", "Style", "Colour", "Size")
+           .agg(F.coalesce(F.sum("Sold"), zero).cast("decimal(28,2)").alias("SoldUnits"),
+                F.coalesce(F.sum("Returned"), zero).cast("decimal(28,2)").alias("ReturnedUnits"),
+                F.coalesce(F.sum("Net"), F.lit(0.0)).alias("NetSales")))
     return out.select("Week", "Company", "Style", "Colour", "Size", "SoldUnits", "ReturnedUnits",
                       (F.col("SoldUnits") - F.col("ReturnedUnits")).cast("decimal(29,2)").alias("NetUnits"),
                       "NetSales")

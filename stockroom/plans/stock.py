@@ -254,16 +254,20 @@ def balance_movement_reconciliation(balances: DataFrame, lines: DataFrame, heade
 
 
 def sell_through_by_style_month(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Units sold through the tills against units received, per style and month."""
+    """Units sold through the tills against units received, per style and month.
+
+    Movements are summed per item and month before the styles are joined.
+    """
     styles = (latest_product_version(products).groupBy("ItemNumber")
               .agg(F.min("Specification1").alias("Style")).filter(F.col("Style").isNotNull()))
-    typed = (distinct_typed(lines, headers).filter(F.col("Movement").isin(RECEIPT, SALE, SALE_RETURN))
-             .join(styles, "ItemNumber"))
     q, mv = F.col("Quantity"), F.col("Movement")
-    out = (typed.groupBy("Style", month_first("PostingDate").alias("Month"))
-           .agg(F.coalesce(F.sum(F.when(mv == RECEIPT, q)), F.lit(0)).cast("decimal(38,0)").alias("Received"),
-                F.coalesce(F.sum(F.when(mv == SALE, q).when(mv == SALE_RETURN, -q)), F.lit(0))
-                .cast("decimal(38,0)").alias("Sold")))
+    per_item = (distinct_typed(lines, headers).filter(mv.isin(RECEIPT, SALE, SALE_RETURN))
+                .groupBy("ItemNumber", month_first("PostingDate").alias("Month"))
+                .agg(F.sum(F.when(mv == RECEIPT, q)).alias("Received"),
+                     F.sum(F.when(mv == SALE, q).when(mv == SALE_RETURN, -q)).alias("Sold")))
+    out = (per_item.join(styles, "ItemNumber").groupBy("Style", "Month")
+           .agg(F.coalesce(F.sum("Received"), F.lit(0)).cast("decimal(38,0)").alias("Received"),
+                F.coalesce(F.sum("Sold"), F.lit(0)).cast("decimal(38,0)").alias("Sold")))
     return out.withColumn("SellThrough", F.when(F.col("Received") != 0,
                                                 F.col("Sold").cast("double") / F.col("Received").cast("double")))
 

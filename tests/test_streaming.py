@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from stockroom.streaming.aggregates import (
     combine_store_sales, daily_visitors_stream, movement_positions_stream, store_sales_streams,
 )
 from stockroom.streaming.alerts import late_sales_alerts
-from stockroom.streaming.ingest import ingest_new_files, staged_rows
+from stockroom.streaming.ingest import ingest_new_files, ingested_history, staged_rows
 from stockroom.streaming.runner import read_current, start_updates
 
 from .test_hand_cases import POS_SCHEMA, STORE_SCHEMA, header, line, strings
@@ -114,6 +115,32 @@ def test_incremental_ingest_resumes_and_never_loads_twice(spark, workdir):
     assert got == [("1", "1001", "42"), ("2", "1001", "43"), ("3", None, "42")]
     manifest = spark.read.parquet(out + "/manifest").filter(F.col("Status") == "rejected").collect()
     assert [os.path.basename(r["File"]) for r in manifest] == ["MSEG_bad.txt"]
-    latest = spark.read.parquet(out + "/history").agg(F.max("batch_id")).first()[0]
-    history = spark.read.parquet(f"{out}/history/batch_id={latest}")
-    assert history.count() == 3
+    assert ingested_history(spark, out, cols).count() == 3
+
+
+def test_ingest_rewrites_only_the_parts_of_history_that_a_batch_touches(spark, workdir):
+    files, ck, out = (os.path.join(workdir, name) for name in ("files", "ck", "out"))
+    os.makedirs(files)
+    cols = ["MBLNR", "MATNR", "MENGE"]
+
+    def run(name=None, rows=()):
+        if name:
+            with open(os.path.join(files, name), "w") as fh:
+                fh.write("".join("\t".join(row) + "\n" for row in [cols, *rows]))
+        ingest_new_files(spark, files, "MSEG_", cols, ck, out, ["MBLNR", "MATNR"], numbered_by="MBLNR",
+                         width=100).awaitTermination()
+        found = ingested_history(spark, out, cols)
+        return Counter(tuple(r) for r in found.collect()), {
+            int(path.split("history_part=")[1].split("/")[0]): path for path in found.inputFiles()}
+
+    first, before = run("MSEG_1", [("5", "a", "1"), ("5", "b", "1"), ("120", "a", "1"), ("x", "a", "1"), ("", "a", "1")])
+    assert sorted(before) == [-1, 0, 1] and len(first) == 5
+    # Document 5 comes again without item b, which therefore keeps its old row; 260 opens a new part.
+    rows, after = run("MSEG_2", [("5", "a", "2"), ("260", "a", "2"), ("", "a", "2")])
+    assert rows == Counter([("5", "a", "2"), ("5", "b", "1"), ("120", "a", "1"), ("x", "a", "1"), (None, "a", "1"),
+                            ("260", "a", "2"), (None, "a", "2")])
+    assert after[1] == before[1] and after[0] != before[0] and sorted(after) == [-1, 0, 1, 2]
+    # A run that stopped before its batch was marked as done repeats the batch and changes nothing.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    assert run()[0] == rows
