@@ -124,19 +124,30 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
     smallest id is written as a response and the others as revisits of it.  HTTP
     blocks longer than ``segment_bytes`` continue in further records.  Record ids
     are ``urn:page:<id>``; null payloads are empty, and rows with a null id are
-    left out, having nothing to be referred to by.  Other columns are ignored.
+    left out, having nothing to be referred to by.  Rows that repeat an id are captures of
+    their own: every one after the first adds ``:row:`` and a number to its record id.
+    Other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    pages = (pick(pages, id=id_col, uri=uri_col, html=html_col).where(F.col("id").isNotNull())
-             .select("id", "uri", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256)))
+    # Written once, so that the row numbers stay when a task is repeated.
+    pages = materialize(
+        pick(pages, id=id_col, uri=uri_col, html=html_col).where(F.col("id").isNotNull())
+        .select("id", "uri", payload.alias("payload"), F.monotonically_increasing_id().alias("row"))
+        .withColumn("digest", F.sha2("payload", 256)), "archive_pages")
+    repeated_ids = materialize(
+        pages.groupBy("id").agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
+        .where("first_row != last_row").drop("last_row"), "repeated_ids")
+    name = F.concat(F.lit("urn:page:"), F.col("id").cast("string"), F.when(
+        F.col("row") != F.col("first_row"), F.concat(F.lit(":row:"), F.col("row").cast("string"))).otherwise(""))
+    pages = pages.join(repeated_ids, "id", "left").withColumn("record_id", name)
+    place = F.struct("id", "row", "record_id")
     repeated = materialize(
         pages.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where(F.col("first") != F.col("last")).drop("last"), "repeated_payloads")
-    name = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .where(F.col("first.row") != F.col("last.row")).drop("last"), "repeated_payloads")
     records = (pages.join(repeated, "digest", "left")
-               .select(name("id").alias("record_id"), "uri", "payload", "digest",
-                       F.when(F.col("first") != F.col("id"), name("first")).alias("refers_to"))
+               .select("record_id", "uri", "payload", "digest",
+                       F.when(F.col("first.row") != F.col("row"), F.col("first.record_id")).alias("refers_to"))
                .mapInArrow(_records(segment_bytes, chunk_bytes), "record binary"))
     # Every record ends with two line breaks, which the writer adds as its separator.
     (records.select(F.col("record").cast("string")).write
@@ -224,15 +235,18 @@ def read_payloads(records: DataFrame) -> DataFrame:
 
 
 def run_archive_round_trip(spark: SparkSession, tables: str) -> DataFrame:
-    """Write all pages to archives, read these back and report each page's record."""
+    """Write all pages to archives, read these back and report each page's record.
+
+    Rows that repeat a page id are reported one by one.
+    """
     path = scratch_dir(spark, "archives")
     write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path)
-    records = read_records(spark, path)
+    records = materialize(read_records(spark, path), "archive_records")
     found = materialize(read_payloads(records).select(
         "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest")), "archive_payloads")
     revisits = records.where("kind = 'revisit'").select("record_id", "refers_to")
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    page = lambda column: F.split(column, ":")[2].cast("long")
     return found.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.lit("response").alias("record_type"),
         F.lit(None).cast("long").alias("refers_to")).unionByName(

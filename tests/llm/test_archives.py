@@ -1,8 +1,13 @@
 """Web archives: exact round trips, and records that lack parts."""
 
+import hashlib
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from stockroom.llm.archives import chunked, http_payload, read_payloads, read_records, write_archives
+from stockroom.llm.archives import (
+    chunked, http_payload, read_payloads, read_records, run_archive_round_trip, write_archives,
+)
 
 PAGES = [(1, "http://a", "é" * 40_000 + "z"), (2, None, "a\n\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n" * 30), (3, "u", None),
          (4, "u v", ""), (5, "u", "x" * 100), (6, "u", "x" * 100), (7, "u", "x" * 99), (8, "u", "x" * 99),
@@ -41,6 +46,22 @@ def test_transfer_framing():
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\nplain") == b"plain"
 
 
+def test_report_of_every_page_also_with_repeated_ids(spark, workdir):
+    long, other = "é" * 40_000, "y" * 70_000
+    pages = [(i, html) for i, _, html in PAGES if i is not None] + [
+        (20, long), (20, other), (20, other), (21, "short"), (21, "short"), (21, None), (22, other)]
+    spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string").repartition(
+        4).write.parquet(f"{workdir}/pages.parquet")
+    expected, first = Counter(), {}
+    for page, html in sorted(pages, key=lambda p: p[0]):
+        payload = (html or "").encode()
+        revisit = len(payload) >= 100 and payload in first
+        expected[page, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if revisit else "response",
+                 first[payload] if revisit else None] += 1
+        first.setdefault(payload, page)
+    assert Counter(tuple(r) for r in run_archive_round_trip(spark, workdir).collect()) == expected
+
+
 def test_no_pages(spark, workdir):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{workdir}/none")
     assert read_payloads(read_records(spark, f"{workdir}/none")).count() == 0
