@@ -76,14 +76,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared checkpoint
     root and return the table read back.
 
     This cuts the lineage like ``checkpoint()`` but computes ``df`` once; a lost
-    executor afterwards re-reads the table instead of recomputing the plan.
+    executor afterwards re-reads the table instead of recomputing the plan.  Long texts
+    take much less room with ``compression="zstd"``.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.parquet(path)
