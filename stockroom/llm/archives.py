@@ -133,7 +133,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
     pages = materialize(
         pick(pages, id=id_col, uri=uri_col, html=html_col).where(F.col("id").isNotNull())
         .select("id", "uri", payload.alias("payload"), F.monotonically_increasing_id().alias("row"))
-        .withColumn("digest", F.sha2("payload", 256)), "archive_pages")
+        .withColumn("digest", F.sha2("payload", 256)), "archive_pages", "zstd")
     repeated_ids = materialize(
         pages.groupBy("id").agg(F.min("row").alias("first_row"), F.max("row").alias("last_row"))
         .where("first_row != last_row").drop("last_row"), "repeated_ids")
@@ -241,7 +241,7 @@ def run_archive_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """
     path = scratch_dir(spark, "archives")
     write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path)
-    records = materialize(read_records(spark, path), "archive_records")
+    records = materialize(read_records(spark, path), "archive_records", "zstd")
     found = materialize(read_payloads(records).select(
         "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest")), "archive_payloads")
