@@ -95,7 +95,11 @@ def _negatives(block: Block, anchor: dict, most: int, least_share: int, most_sha
 
 
 def _ask_blocks(anchors: DataFrame, stored: DataFrame, blocks: int, answer: Callable, schema: str) -> DataFrame:
-    """The answers of every block to every anchor.  Anchors travel in groups, blocks stay whole."""
+    """The answers of every block to every anchor.  Anchors travel in groups, blocks stay whole.
+
+    Every block meets every group, so the groups take as much room as there are blocks: they are
+    shuffled to the blocks and never collected for a broadcast.
+    """
     groups = -(-anchors.count() // ASKING)
     asking = (anchors.groupBy((F.col("number") % max(groups, 1)).alias("group"))
               .agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
@@ -113,7 +117,7 @@ def _ask_blocks(anchors: DataFrame, stored: DataFrame, blocks: int, answer: Call
                     yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(
                         zip(*found, strict=True), fields, strict=True)], schema=fields)
 
-    return asking.join(stored, "block").select("anchors", "vectors").mapInArrow(run, schema)
+    return asking.join(stored.hint("merge"), "block").select("anchors", "vectors").mapInArrow(run, schema)
 
 
 def _packed(scale: int):

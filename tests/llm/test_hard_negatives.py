@@ -53,3 +53,13 @@ def test_odd_and_missing_rows(spark):
     assert mined(spark, good + odd) == sorted(expected(good, lambda name: name % 10 == 0))
     assert mined(spark, []) == []
     assert mined(spark, [(10, 1, [1e300]), (11, 1, [1e300]), (12, 2, [0.9e300])]) == []
+
+
+def test_anchors_are_not_broadcast_to_the_blocks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK_NUMBERS", 8)
+    rows = [(i, i % 3, [1.0 + i % 7, 2.0]) for i in range(60)]
+    found = mine_hard_negatives(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), F.col("id") % 10 == 0)
+    assert found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
