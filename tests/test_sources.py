@@ -50,6 +50,14 @@ def test_extract_files_bind_by_header_and_reject_whole_files(spark, workdir):
     assert "OTHER_ignored.txt" not in status
 
 
+def test_extract_lines_are_bound_where_they_are_read(spark, workdir, capsys):
+    _write(os.path.join(workdir, "MSEG_1.txt"), "B\tA\n1\t 2 \n\t3\n4\n")
+    rows, _ = read_extracts(spark, workdir, "MSEG_", ["A", "B", "C"])
+    assert sorted((r.A or "", r.B or "", r.C) for r in rows.collect()) == [("", "4", None), ("2", "1", None), ("3", "", None)]
+    rows.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def _pos(spark):
     return spark.createDataFrame([
         (110, "A", "1001", 20240115, 1, Decimal("2"), 31, Decimal("220000"), None),
