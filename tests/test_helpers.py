@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stockroom.operators.sizing import broadcast_if_small
+from stockroom.operators.sizing import broadcast_if_small, rows_numbered, rows_that_may_have
 from stockroom.session import checkpoint_root, materialize
 
 
@@ -23,3 +23,24 @@ def test_materialize_writes_under_the_checkpoint_folder(spark):
     assert sorted(r["n"] for r in out.collect()) == list(range(7))
     root = checkpoint_root(spark).replace("file:", "")
     assert any(root in p for p in out.inputFiles())
+
+
+def test_rows_are_picked_by_packed_numbers_without_a_shuffle(spark, capsys):
+    rows = spark.createDataFrame([(n, str(n)) for n in (-65, -1, 0, 1, 63, 64, 64, 200, 2 ** 62, None)], "n long, text string")
+    numbers = spark.createDataFrame([(-65,), (0,), (63,), (64,), (64,), (2 ** 62,), (5,), (None,)], "n long")
+    found = rows_numbered(rows, "n", numbers, 100)
+    assert sorted(r.n for r in found.collect()) == [-65, 0, 63, 64, 64, 2 ** 62]
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.n for r in rows_numbered(rows, "n", numbers, 1).collect()) == [-65, 0, 63, 64, 64, 2 ** 62]
+
+
+def test_more_ids_than_can_be_broadcast_lose_no_row(spark, capsys):
+    rows = spark.range(4000).selectExpr("concat('id', id) AS name", "id AS n")
+    ids = rows.where("n % 4 = 0").select("name")
+    found = rows_that_may_have(rows, "name", ids, 500)
+    numbers = [r.n for r in found.collect()]
+    assert len(numbers) == len(set(numbers)) < 2000 and set(range(0, 4000, 4)) <= set(numbers)
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.n for r in rows_that_may_have(rows, "name", ids, 1000).collect()) == list(range(0, 4000, 4))
