@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.frames import WORD, pick, running_sum
+from stockroom.llm.frames import WORD, pick
+from stockroom.operators.sequences import running_sum
 from stockroom.session import materialize
 
 WEIGHTS = (5, 2, 1)

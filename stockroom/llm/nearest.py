@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.frames import pick, running_sum
+from stockroom.llm.frames import pick
 from stockroom.llm.hilbert import hilbert_keys
+from stockroom.operators.sequences import running_sum
 from stockroom.session import materialize
 
 NEIGHBOURS = 20

@@ -7,7 +7,8 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.frames import numbered, pick, running_sum
+from stockroom.llm.frames import numbered, pick
+from stockroom.operators.sequences import running_sum
 from stockroom.session import materialize
 
 SHARDS = 8

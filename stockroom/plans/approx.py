@@ -14,13 +14,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.dates import month_first, pos_date, week_start
+from stockroom.operators.sequences import running_sum
+from stockroom.operators.sizing import broadcast_if_small
 from stockroom.plans.sales import invoices
+from stockroom.session import materialize
 from stockroom.sources.tables import Tables
 
+COUNTED_AT_ONCE = 500_000  # rows of a population that one task compares
+
 
 def _goods(pos_lines: DataFrame) -> DataFrame:
     return pos_lines.filter((F.col("InvoiceType") == 31) & (F.col("LocalAmount") != 0))
@@ -69,38 +74,42 @@ def approx_top_items_by_week(pos_lines: DataFrame, share: float = 0.01) -> DataF
 
 def audit_sample(population: DataFrame, stratum: str, key_cols, seed: int = 42,
                  fraction: float = 0.01) -> DataFrame:
-    """Exactly max(1, round(fraction * n)) rows per stratum, uniformly without
+    """Exactly max(1, round(fraction * n)) of the distinct rows per stratum, uniformly without
     replacement; the same seed gives the same sample.
 
     Each row's random number is a seeded hash of its key.  A stratum keeps only
     rows under a threshold set far (six standard deviations plus ten rows)
     above the expected k-th smallest number before the exact ranking; a stratum
-    whose threshold still catches fewer than k rows is ranked in full.
+    whose threshold still catches fewer than k rows is ranked in full.  Ranks are
+    running sums, so no task holds a whole stratum.
     """
     u = (F.xxhash64(F.lit(seed), *key_cols, F.col(stratum)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
          .cast("double") / F.lit(float(2 ** 63)))
     # a non-null, one-to-one join key for the stratum (a NULL stratum is its own group)
     key = F.when(F.col(stratum).isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.col(stratum)))
     pop = population.withColumn("__u", u).withColumn("__s", key)
-    counts = (pop.groupBy("__s").agg(F.count(F.lit(1)).alias("__n"))
-              .withColumn("__k", F.greatest(F.lit(1), F.round(F.col("__n") * fraction)).cast("long"))
-              .withColumn("__t", F.least(F.lit(1.0), (F.col("__k") + 6 * F.sqrt("__k") + 10) / F.col("__n"))))
-    joined = pop.join(counts, "__s")
-    cands = joined.filter(F.col("__u") <= F.col("__t"))
+    # Copies have the same number.  Dealt out by it first, they are counted once in parts of bounded size.
+    parts = max(int(pop.sparkSession.conf.get("spark.sql.shuffle.partitions")), population.count() // COUNTED_AT_ONCE + 1)
+    counts = materialize(
+        pop.repartition(parts, "__u").distinct().groupBy("__s").agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__k", F.greatest(F.lit(1), F.round(F.col("__n") * fraction)).cast("long"))
+        .withColumn("__t", F.least(F.lit(1.0), (F.col("__k") + 6 * F.sqrt("__k") + 10) / F.col("__n"))), "strata")
+    cands = materialize(pop.join(broadcast_if_small(counts), "__s").filter(F.col("__u") <= F.col("__t")).distinct(), "candidates")
     caught = cands.groupBy("__s").agg(F.count(F.lit(1)).alias("__c"))
-    short = (counts.join(caught, "__s", "left")
-             .filter(F.coalesce("__c", F.lit(0)) < F.col("__k")).select("__s"))
-    pool = cands.join(short, "__s", "left_anti").unionByName(joined.join(short, "__s", "left_semi"))
-    w = Window.partitionBy("__s").orderBy("__u", *key_cols)
-    return (pool.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= F.col("__k"))
-            .drop("__u", "__s", "__n", "__k", "__t", "__r"))
+    short = materialize(counts.join(caught, "__s", "left").filter(F.coalesce("__c", F.lit(0)) < F.col("__k"))
+                        .select(*counts.columns), "short_strata")
+    pool = cands
+    if not short.isEmpty():
+        pool = cands.join(short, "__s", "left_anti").unionByName(pop.join(broadcast_if_small(short), "__s").distinct())
+    keyed = pool.withColumns({f"__key{i}": column for i, column in enumerate(key_cols)}).withColumn("__one", F.lit(1))
+    ranked = running_sum(keyed, "__s", ["__u", *[f"__key{i}" for i in range(len(key_cols))]], "__one", "__r")
+    return ranked.filter(F.col("__r") <= F.col("__k")).select(*population.columns)
 
 
 def audit_sample_movements(lines: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
     """Stratified sample of distinct movement lines per store for a physical audit."""
-    population = lines.select("MBLNR", "MJAHR", "ZEILE", F.trim("WERKS").alias("Warehouse")).distinct()
-    return audit_sample(population, "Warehouse", [F.col("MBLNR"), F.col("MJAHR"), F.col("ZEILE")],
-                        seed, fraction).select("MBLNR", "MJAHR", "ZEILE", "Warehouse")
+    population = lines.select("MBLNR", "MJAHR", "ZEILE", F.trim("WERKS").alias("Warehouse"))
+    return audit_sample(population, "Warehouse", [F.col("MBLNR"), F.col("MJAHR"), F.col("ZEILE")], seed, fraction)
 
 
 # ---- jobs over a folder of tables ---------------------------------------

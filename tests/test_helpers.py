@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from stockroom.operators.sizing import broadcast_if_small, rows_numbered, rows_that_may_have
+from stockroom.plans.approx import audit_sample
 from stockroom.session import checkpoint_root, materialize
 
 
@@ -44,3 +47,13 @@ def test_more_ids_than_can_be_broadcast_lose_no_row(spark, capsys):
     found.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert sorted(r.n for r in rows_that_may_have(rows, "name", ids, 1000).collect()) == list(range(0, 4000, 4))
+
+
+def test_sample_counts_copies_once_and_ranks_no_store_in_one_task(spark, capsys):
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 'A', null) AS store")
+    found = audit_sample(rows.union(rows), "store", [F.col("id")], fraction=0.1)
+    taken = [tuple(r) for r in found.collect()]
+    assert len(set(taken)) == len(taken) == 100 and sum(store is None for _, store in taken) == 10
+    found.explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if " Window [" in line]
+    assert windows and all("_part" in line for line in windows)
