@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stockroom.plans.exports import export_delimited_text, export_named_files, parameter_sweep_export
+from stockroom.sources import extracts
 from stockroom.sources.database import DERBY_DRIVER, copy_query, read_source
 from stockroom.sources.delimited import write_delimited, write_named
 from stockroom.sources.extracts import read_extracts
@@ -58,6 +59,20 @@ def test_extract_lines_are_bound_where_they_are_read(spark, workdir, capsys):
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
+def test_extract_lines_are_screened_without_sorting_them(spark, workdir, monkeypatch):
+    _write(os.path.join(workdir, "MSEG_1"), "A\tB\n1\t2\n")
+    plans, write = [], extracts.materialize
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(extracts, "materialize", noted)
+    rows, _ = read_extracts(spark, workdir, "MSEG_", ["A", "B"])
+    assert [tuple(row) for row in rows.drop("File").collect()] == [("1", "2")]
+    assert plans and not any("SortAggregate" in plan for plan in plans)
+
+
 def _pos(spark):
     return spark.createDataFrame([
         (110, "A", "1001", 20240115, 1, Decimal("2"), 31, Decimal("220000"), None),
