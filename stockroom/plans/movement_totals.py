@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.dates import month_first
 from stockroom.operators.maintenance import replace_by_key
-from stockroom.operators.movements import stamp_header_dates, type_movements
+from stockroom.operators.movements import distinct_stamped, type_movements
 from stockroom.plans.balances import KEY
 from stockroom.plans.reloads import MOVEMENT_KEY, staged
 from stockroom.sources.tables import empty_like
@@ -45,7 +45,7 @@ def reload_with_totals(store: TableStore, headers: DataFrame) -> None:
     Lines take the dates of ``headers`` and replace the history of their item, store and document.
     """
     history, batch = store.read("movements"), store.read(staged("movements"))
-    added = store.read_parts(store.write("stamped_movements", stamp_header_dates(batch, headers).distinct()))
+    added = store.read_parts(store.write("stamped_movements", distinct_stamped(batch, headers)))
     removed = history.join(added.select(*MOVEMENT_KEY).distinct(), MOVEMENT_KEY, "left_semi")
     change = store.read_parts(store.write("movement_changes", daily_totals(added, headers).unionByName(
         daily_totals(removed, headers, -1)).groupBy(*KEY, "Day").agg(*[F.sum(c).cast(SUMS[c]).alias(c) for c in SUMS])

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from stockroom.operators import sizing
 from stockroom.operators.sizing import broadcast_if_small, rows_numbered, rows_that_may_have
 from stockroom.plans.approx import audit_sample
+from stockroom.plans.reloads import load_movements
 from stockroom.session import checkpoint_root, materialize
+from stockroom.sources.tables import MOVEMENT_HEADER_COLUMNS, MOVEMENT_LINE_COLUMNS
 
 
 def _hinted(df) -> bool:
@@ -57,3 +60,17 @@ def test_sample_counts_copies_once_and_ranks_no_store_in_one_task(spark, capsys)
     found.explain()
     windows = [line for line in capsys.readouterr().out.splitlines() if " Window [" in line]
     assert windows and all("_part" in line for line in windows)
+
+
+def test_a_large_batch_of_movements_is_dealt_over_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+
+    def table(df, columns, **values):
+        return df.select(*[values.get(c, F.lit(None)).cast("string").alias(c) for c in columns])
+
+    document = (F.col("id") % 500).alias("MBLNR")
+    lines = table(spark.range(1000), MOVEMENT_LINE_COLUMNS, MBLNR=document, MJAHR=document, VFDAT=F.lit("old"))
+    headers = table(spark.range(400), MOVEMENT_HEADER_COLUMNS, MBLNR=F.col("id"), MJAHR=F.col("id"), BLDAT=F.lit("new"))
+    loaded = load_movements(lines.limit(0), lines, headers)
+    assert {(r.VFDAT, r["count"]) for r in loaded.groupBy("VFDAT").count().collect()} == {("new", 400), ("old", 100)}
+    assert max(r["count"] for r in loaded.groupBy(F.spark_partition_id()).count().collect()) <= 60
