@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from stockroom.llm.frames import pick
 GRAM = 12
 EDITS = 0.07
 BLOCK_CHARS = 1_000_000
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 PAIRS_AT_ONCE = 2_000_000
 COST = 1 << 20  # one edit, in numbers that also carry where an alignment starts
 FILTER_BITS = 22
@@ -188,12 +190,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     types = (f"id {docs.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, "
              "start long, end long, edits long")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    found = docs.sparkSession.createDataFrame([], types)
+    found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         index = index_passages(sorted((row.item, row.text) for row in rows), gram, edits)
-        found = found.union(docs.where(F.length("text") >= 1).mapInArrow(_scan(index, gram, rows), types))
-    return found.withColumnsRenamed({"id": id_col, "item": item_col})
+        found.append(docs.where(F.length("text") >= 1).mapInArrow(_scan(index, gram, rows), types))
+    return reduce(DataFrame.union, found).withColumnsRenamed({"id": id_col, "item": item_col})
 
 
 def _scan(index: Passages, gram: int, rows: list):
@@ -201,7 +203,7 @@ def _scan(index: Passages, gram: int, rows: list):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = np.cumsum([len(text) for text in batch.column("text").to_pylist()])
+            lengths = np.cumsum(pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
             for part in np.split(np.arange(batch.num_rows), np.searchsorted(
                     lengths, np.arange(SLICE_CHARS, lengths[-1], SLICE_CHARS)) if len(lengths) else []):
                 if len(part):

@@ -15,7 +15,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,9 +185,9 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     Whole texts are scored; null and empty ones get the score of a text without any hit.
     """
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: model.score(text or "")).astype(float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array((model.score(text.as_py() or "") for text in texts), pa.float64())
 
     return score(text)
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -68,3 +70,9 @@ def test_odd_rows(spark):
         scores = [r.score for r in score_quality(docs, fit_quality(docs, known)).collect()]
         assert len(scores) == 11 and all(0 <= s <= 1 for s in scores)
     assert score_quality(no_documents(spark), fit_quality(no_documents(spark), labels)).count() == 0
+
+
+def test_scoring_toxicity_loads_no_pandas():
+    """Every Python worker that scores texts would hold it in memory."""
+    code = "import sys, stockroom.llm.toxicity; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).returncode == 0

@@ -62,3 +62,12 @@ def test_documents(spark):
     assert find_passages(odd_documents(spark), items).count() == 0
     assert find_passages(no_documents(spark), items).count() == 0
     assert find_passages(docs, items.limit(0)).count() == 0
+
+
+def test_only_scans_start_python_workers(spark):
+    """Rows made from Python objects would need workers of their own, beside those of the scan."""
+    docs = spark.range(3).selectExpr("id as doc_id", "'some text of a document' as text")
+    items = spark.range(1).selectExpr("id as item_id", "'text of a document' as text")
+    found = find_passages(docs, items)
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+    assert found.count() == 3
